@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: dates, zones, money, flags, patterns."""
 
 from cohortlab.functions.columns import (
+    DOLLARS,
     after_any_flag,
     any_presence_flag,
     ascii_ilike,
@@ -14,6 +15,7 @@ from cohortlab.functions.columns import (
 )
 
 __all__ = [
+    "DOLLARS",
     "after_any_flag",
     "any_presence_flag",
     "ascii_ilike",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
-from cohortlab.operators import checks, cohorts, facts, outcomes, windows
+from cohortlab.operators import checks, cohorts, facts, models, outcomes, stats, summaries, windows
 from cohortlab.plans import studies
 from cohortlab.sources.tables import StudyInputs, load_inputs
 
@@ -260,3 +260,116 @@ def stage_reconciliation(spark: SparkSession, data_dir: str, cfg: StudyConfig =
             "request_study": studies.request_study(i, cfg, pop.rollup),
         }
     )
+
+
+# -- analysis of the studies ---------------------------------------------------------------------
+def _both_studies(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
+    i = _inputs(spark, data_dir)
+    rollup = studies.build_population(i, cfg).rollup
+    return studies.case_study(i, cfg, rollup), studies.request_study(i, cfg, rollup)
+
+
+def _case_study_only(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> DataFrame:
+    return studies.case_study(_inputs(spark, data_dir), cfg)
+
+
+def _request_study_only(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> DataFrame:
+    return studies.request_study(_inputs(spark, data_dir), cfg)
+
+
+def monthly_case_counts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.monthly_case_counts(case_outcome_flags(spark, data_dir, cfg))
+
+
+def arm_outcome_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.arm_outcome_summary(case_outcome_flags(spark, data_dir, cfg))
+
+
+def request_type_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.request_type_summary(request_outcome_flags(spark, data_dir, cfg))
+
+
+def response_time_histogram(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.response_time_histogram(request_outcome_flags(spark, data_dir, cfg))
+
+
+def response_survival_curve(
+    spark: SparkSession, data_dir: str, censor_date: str = "2024-06-30", cfg: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return summaries.response_survival_curve(request_outcome_flags(spark, data_dir, cfg), censor_date)
+
+
+def approx_response_day_quantiles(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.approx_response_day_quantiles(request_outcome_flags(spark, data_dir, cfg))
+
+
+def window_coverage(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    i = _inputs(spark, data_dir, *COHORT_TABLES, "daily_payments")
+    flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)
+    return summaries.window_coverage(flags, i.daily_payments, cfg)
+
+
+def arm_metric_means(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.arm_metric_means(*_both_studies(spark, data_dir, cfg), cfg)
+
+
+def seller_metric_changes(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.seller_metric_changes(*_both_studies(spark, data_dir, cfg), cfg)
+
+
+def diff_in_diff_effects(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.diff_in_diff_effects(*_both_studies(spark, data_dir, cfg), cfg)
+
+
+def monthly_arm_rates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.monthly_arm_rates(_case_study_only(spark, data_dir, cfg))
+
+
+def top_loss_sellers(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.top_loss_sellers(_case_study_only(spark, data_dir, cfg))
+
+
+def cohort_arm_balance(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.cohort_arm_balance(_case_study_only(spark, data_dir, cfg), cfg)
+
+
+def approx_change_quantiles(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.approx_change_quantiles(_case_study_only(spark, data_dir, cfg))
+
+
+def stratified_cohort_sample(
+    spark: SparkSession, data_dir: str, seed: int = 42, cfg: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return summaries.stratified_sample(_case_study_only(spark, data_dir, cfg), 0.1, seed)
+
+
+def matched_control_pairs(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return stats.matched_control_pairs(_case_study_only(spark, data_dir, cfg))
+
+
+def bootstrap_effect_intervals(
+    spark: SparkSession, data_dir: str, seed: int = 20240630, cfg: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    cs, rs = _both_studies(spark, data_dir, cfg)
+    effects = summaries.diff_in_diff_effects(cs, rs, cfg)
+    return stats.bootstrap_effect_intervals(effects, cs, rs, 1000, seed, cfg)
+
+
+def permutation_effect_test(
+    spark: SparkSession, data_dir: str, seed: int = 8675309, cfg: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    cs, rs = _both_studies(spark, data_dir, cfg)
+    effects = summaries.diff_in_diff_effects(cs, rs, cfg)
+    return stats.permutation_effect_test(effects, cs, rs, 1000, seed, 256, cfg)
+
+
+def response_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return models.response_model(_request_study_only(spark, data_dir, cfg), cfg=cfg)
+
+
+def propensity_matched_controls(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return models.propensity_matched_controls(_case_study_only(spark, data_dir, cfg), cfg)
+
+
+def loss_uplift_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return models.loss_uplift_model(_case_study_only(spark, data_dir, cfg), cfg=cfg)

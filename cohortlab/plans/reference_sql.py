@@ -332,15 +332,29 @@ def _window_cte(name: str, base: str, anchor: str, feed) -> str:
   GROUP BY s.user_token, s.case_type)"""
 
 
-def _study(base: str, anchor: str, feeds) -> str:
-    ctes = [_window_cte(f"w_{f.name}", base, anchor, f) for f in feeds]
+def _study_ctes(name: str, base: str, anchor: str, feeds) -> str:
+    """CTEs (each starting with a comma) that define ``name`` as ``base`` plus the feeds' window sums."""
+    ctes = [_window_cte(f"{name}_{f.name}", base, anchor, f) for f in feeds]
     cols = [c for f in feeds for c, *_ in _layout((f,), _C.horizons)]
     joins = " ".join(
-        f"LEFT JOIN w_{f.name} ON b.user_token IS NOT DISTINCT FROM w_{f.name}.user_token"
-        f" AND b.case_type = w_{f.name}.case_type"
-        for f in feeds
+        f"LEFT JOIN {name}_{f.name} w{i} ON b.user_token IS NOT DISTINCT FROM w{i}.user_token"
+        f" AND b.case_type = w{i}.case_type"
+        for i, f in enumerate(feeds)
     )
-    return _with(", " + ",".join(ctes) + f"\nSELECT b.*, {', '.join(cols)} FROM {base} b {joins}")
+    return ", " + ",".join(ctes) + f",\n{name} AS (SELECT b.*, {', '.join(cols)} FROM {base} b {joins})"
+
+
+def _study(base: str, anchor: str, feeds) -> str:
+    return _with(_study_ctes("study", base, anchor, feeds) + "\nSELECT * FROM study")
+
+
+_STUDIES = _study_ctes("case_study", "case_outcome_flags", "case_created_at", _FEEDS) + _study_ctes(
+    "request_study", "request_outcome_flags", "ssp_sent_at", _FEEDS
+)
+
+
+def _with_studies(body: str) -> str:
+    return _with(_STUDIES + "\n" + body)
 
 
 CASE_VOLUME_WINDOWS_SQL = _study("case_outcome_flags", "case_created_at", (_PAY,))
@@ -379,13 +393,6 @@ def _stage_counts(stage: str, source: str, has_case: bool, has_seller: bool) ->
 
 
 def _stage_reconciliation() -> str:
-    case_body = CASE_STUDY_SQL.split("\nSELECT b.*", 1)
-    req_body = REQUEST_STUDY_SQL.split("\nSELECT b.*", 1)
-    # The study CTEs share the chain; rename each study's window CTEs apart.
-    case_ctes = case_body[0][len(f"WITH {_CHAIN}") :].replace("w_", "cw_")
-    req_ctes = req_body[0][len(f"WITH {_CHAIN}") :].replace("w_", "rw_")
-    case_sel = "SELECT b.*" + case_body[1].replace("w_", "cw_")
-    req_sel = "SELECT b.*" + req_body[1].replace("w_", "rw_")
     parts = [
         _stage_counts("combined_cohort", "combined_cohort", True, False),
         _stage_counts("cohort_case_actions", "cohort_case_actions", True, True),
@@ -393,9 +400,145 @@ def _stage_reconciliation() -> str:
         _stage_counts("case_study", "case_study", False, True),
         _stage_counts("request_study", "request_study", False, True),
     ]
-    return _with(
-        case_ctes + req_ctes + f", case_study AS ({case_sel}), request_study AS ({req_sel})\n" + "\nUNION ALL ".join(parts)
-    )
+    return _with_studies("\nUNION ALL ".join(parts))
 
 
 STAGE_RECONCILIATION_SQL = _stage_reconciliation()
+
+# -- analysis of the studies --------------------------------------------------------------
+_ANCHORS = (("case_created", "case_study"), ("ssp_sent", "request_study"))
+
+
+def _pairs():
+    cols = {(m.name, n, side): c for c, m, side, n in _layout(_FEEDS, _C.horizons)}
+    return [(m.name, n, cols[(m.name, n, "pre")], cols[(m.name, n, "post")]) for f in _FEEDS for m in f.measures for n in _C.horizons]
+
+
+MONTHLY_CASE_COUNTS_SQL = _with("""
+SELECT case_month, case_type, CAST(COUNT(*) AS BIGINT) AS sellers, CAST(SUM(ssp_ind) AS BIGINT) AS ssp_sent,
+       CAST(SUM(action_ind) AS BIGINT) AS actions
+FROM case_outcome_flags GROUP BY 1, 2""")
+
+ARM_OUTCOME_SUMMARY_SQL = _with("""
+SELECT case_type, rule_flagged, CAST(COUNT(*) AS BIGINT) AS sellers, CAST(AVG(ssp_ind) AS DOUBLE) AS ssp_rate,
+       CAST(AVG(ssp_completion_ind) AS DOUBLE) AS completion_rate, CAST(AVG(freeze_ind) AS DOUBLE) AS freeze_rate,
+       CAST(AVG(reserve_ind) AS DOUBLE) AS reserve_rate, CAST(AVG(action_ind) AS DOUBLE) AS action_rate,
+       CAST(AVG(ssp_completion_after_action) AS DOUBLE) AS completion_after_action_rate
+FROM case_outcome_flags WHERE user_token IS NOT NULL GROUP BY 1, 2""")
+
+REQUEST_TYPE_SUMMARY_SQL = _with("""
+SELECT ssp_request_type, CAST(COUNT(*) AS BIGINT) AS sellers, CAST(AVG(ssp_completion_ind) AS DOUBLE) AS completion_rate,
+       CAST(AVG(ssp_completion_7d) AS DOUBLE) AS completion_7d_rate,
+       CAST(AVG(ssp_completion_30d) AS DOUBLE) AS completion_30d_rate,
+       CAST(MEDIAN(ssp_completion_day) AS DOUBLE) AS median_completion_day, CAST(AVG(action_ind) AS DOUBLE) AS action_rate
+FROM request_outcome_flags WHERE user_token IS NOT NULL GROUP BY 1""")
+
+RESPONSE_TIME_HISTOGRAM_SQL = _with("""
+SELECT ssp_request_type, ssp_completion_day, CAST(COUNT(*) AS BIGINT) AS sellers,
+       CAST(SUM(COUNT(*)) OVER (PARTITION BY ssp_request_type ORDER BY ssp_completion_day) AS DOUBLE)
+         / SUM(COUNT(*)) OVER (PARTITION BY ssp_request_type) AS cumulative_share
+FROM request_outcome_flags WHERE user_token IS NOT NULL AND ssp_completion_day IS NOT NULL GROUP BY 1, 2""")
+
+RESPONSE_SURVIVAL_CURVE_SQL = _with("""
+, surv AS (
+  SELECT ssp_request_type, ssp_completion_day IS NOT NULL AS responded,
+         GREATEST(0, COALESCE(ssp_completion_day, date_diff('day', CAST(ssp_sent_at AS DATE), DATE '2024-06-30'))) AS t
+  FROM request_outcome_flags WHERE user_token IS NOT NULL),
+grid AS (
+  SELECT ssp_request_type, UNNEST(range(0, mx + 1)) AS day
+  FROM (SELECT ssp_request_type, MAX(t) AS mx FROM surv GROUP BY 1) m),
+cells AS (
+  SELECT g.ssp_request_type, g.day,
+         (SELECT COUNT(*) FROM surv s WHERE s.ssp_request_type IS NOT DISTINCT FROM g.ssp_request_type AND s.t >= g.day) AS at_risk,
+         (SELECT COUNT(*) FROM surv s WHERE s.ssp_request_type IS NOT DISTINCT FROM g.ssp_request_type AND s.responded
+            AND s.t = g.day) AS responded
+  FROM grid g)
+SELECT ssp_request_type, CAST(day AS INTEGER) AS day, CAST(at_risk AS BIGINT) AS at_risk,
+       CAST(responded AS BIGINT) AS responded,
+       CAST(PRODUCT(1 - responded / at_risk) OVER (PARTITION BY ssp_request_type ORDER BY day) AS DOUBLE) AS still_waiting
+FROM cells""")
+
+_REACH = max(_C.horizons) + 1
+WINDOW_COVERAGE_SQL = _with(f"""
+SELECT user_token, case_type, CAST(case_created_at AS DATE) AS anchor_date,
+       (SELECT MAX(payment_date) FROM daily_payments) AS last_fact_date,
+       CAST(LEAST({_REACH}, GREATEST(0, date_diff('day', CAST(case_created_at AS DATE),
+            (SELECT MAX(payment_date) FROM daily_payments)))) AS INTEGER) AS post_days_observed_{max(_C.horizons)},
+       CAST(CASE WHEN date_diff('day', CAST(case_created_at AS DATE), (SELECT MAX(payment_date) FROM daily_payments))
+            >= {_REACH} THEN 1 ELSE 0 END AS INTEGER) AS post_{max(_C.horizons)}_complete
+FROM case_outcome_flags""")
+
+ARM_METRIC_MEANS_SQL = _with_studies(
+    "\nUNION ALL ".join(
+        f"SELECT '{a}' AS anchor, case_type, '{m}' AS measure, CAST({n} AS INTEGER) AS horizon,"
+        f" CAST(COUNT(*) AS BIGINT) AS sellers, CAST(AVG({pre}) AS DOUBLE) AS pre_mean,"
+        f" CAST(AVG({post}) AS DOUBLE) AS post_mean FROM {t} WHERE user_token IS NOT NULL GROUP BY case_type"
+        for a, t in _ANCHORS
+        for m, n, pre, post in _pairs()
+    )
+)
+
+SELLER_METRIC_CHANGES_SQL = _with_studies(
+    "\nUNION ALL ".join(
+        f"SELECT '{a}' AS anchor, user_token, case_type, '{m}' AS measure, CAST({n} AS INTEGER) AS horizon,"
+        f" {pre} AS pre_dllr, {post} AS post_dllr, CAST({post} - {pre} AS DECIMAL(38,2)) AS change_dllr FROM {t}"
+        for a, t in _ANCHORS
+        for m, n, pre, post in _pairs()
+    )
+)
+
+DIFF_IN_DIFF_EFFECTS_SQL = _with_studies(
+    "\nUNION ALL ".join(
+        f"SELECT '{a}' AS anchor, '{m}' AS measure, CAST({n} AS INTEGER) AS horizon,"
+        f" CAST(COUNT(*) FILTER (WHERE case_type = 'test') AS BIGINT) AS test_sellers,"
+        f" CAST(COUNT(*) FILTER (WHERE case_type = 'control') AS BIGINT) AS control_sellers,"
+        f" CAST(AVG({post} - {pre}) FILTER (WHERE case_type = 'test') AS DOUBLE) AS test_mean_change,"
+        f" CAST(AVG({post} - {pre}) FILTER (WHERE case_type = 'control') AS DOUBLE) AS control_mean_change,"
+        f" CAST(AVG({post} - {pre}) FILTER (WHERE case_type = 'test') AS DOUBLE)"
+        f" - CAST(AVG({post} - {pre}) FILTER (WHERE case_type = 'control') AS DOUBLE) AS effect"
+        f" FROM {t} WHERE user_token IS NOT NULL"
+        for a, t in _ANCHORS
+        for m, n, pre, post in _pairs()
+    )
+)
+
+MONTHLY_ARM_RATES_SQL = _with_studies("""
+SELECT case_month, case_type, CAST(COUNT(*) AS BIGINT) AS sellers, CAST(AVG(action_ind) AS DOUBLE) AS action_rate,
+       CAST(AVG(ssp_completion_ind) AS DOUBLE) AS completion_rate,
+       CAST(AVG(post_30d_gpv_dllr) AS DOUBLE) AS mean_post_30d_gpv_dllr
+FROM case_study WHERE user_token IS NOT NULL GROUP BY 1, 2""")
+
+TOP_LOSS_SELLERS_SQL = _with_studies("""
+SELECT case_type, CAST(rk AS INTEGER) AS rank, user_token, post_90d_loss_dllr_pmt_dt, post_90d_gpv_dllr FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_type ORDER BY post_90d_loss_dllr_pmt_dt DESC, user_token) AS rk
+  FROM case_study WHERE user_token IS NOT NULL) t
+WHERE rk <= 100""")
+
+
+def _balance(col: str) -> str:
+    t = f"CAST({col} AS DOUBLE)"
+    tm = f"AVG({t}) FILTER (WHERE case_type = 'test')"
+    cm = f"AVG({t}) FILTER (WHERE case_type = 'control')"
+    ts = f"STDDEV_SAMP({t}) FILTER (WHERE case_type = 'test')"
+    cs = f"STDDEV_SAMP({t}) FILTER (WHERE case_type = 'control')"
+    pooled = f"SQRT(({ts} * {ts} + {cs} * {cs}) / 2)"
+    return (
+        f"SELECT '{col}' AS metric, {tm} AS test_mean, {cm} AS control_mean, {ts} AS test_sd, {cs} AS control_sd,"
+        f" CASE WHEN {pooled} > 0 THEN ({tm} - {cm}) / {pooled} END AS std_mean_diff"
+        f" FROM case_study WHERE user_token IS NOT NULL"
+    )
+
+
+COHORT_ARM_BALANCE_SQL = _with_studies(
+    "\nUNION ALL ".join(_balance(pre) for _, _, pre, _ in _pairs())
+)
+
+MATCHED_CONTROL_PAIRS_SQL = _with_studies("""
+, t AS (SELECT user_token, pre_90d_gpv_dllr AS v FROM case_study WHERE user_token IS NOT NULL AND case_type = 'test'),
+c AS (SELECT user_token, pre_90d_gpv_dllr AS v FROM case_study WHERE user_token IS NOT NULL AND case_type = 'control')
+SELECT test_user_token, control_user_token, test_pre_90d_gpv_dllr, control_pre_90d_gpv_dllr, distance FROM (
+  SELECT t.user_token AS test_user_token, c.user_token AS control_user_token, t.v AS test_pre_90d_gpv_dllr,
+         c.v AS control_pre_90d_gpv_dllr, CAST(ABS(t.v - c.v) AS DECIMAL(38,2)) AS distance,
+         row_number() OVER (PARTITION BY t.user_token ORDER BY ABS(t.v - c.v), c.user_token) AS rn
+  FROM t CROSS JOIN c) p
+WHERE rn = 1""")

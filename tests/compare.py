@@ -22,8 +22,6 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01"))
     if isinstance(v, dt.datetime):
@@ -31,16 +29,32 @@ def _norm(v):
     return v
 
 
+def _exact_part(row):
+    return tuple("<float>" if isinstance(x, float) else x for x in row)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
+    return tuple((x is None, type(x).__name__ if x is not None else "", x if x is not None else 0) for x in _exact_part(row))
 
 
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def diff(spark_df, data_dir: str, sql: str, limit: int = 5) -> list[str]:
-    """Differences between a Spark result and the reference SQL, as readable lines (empty if equal)."""
+    """Differences between a Spark result and the reference SQL, as readable lines (empty if equal).
+
+    Rows are matched on their non-float values; floats must agree to a
+    relative 1e-9, since the engines may sum in a different order.
+    """
     problems = []
     ref_cols, ref_rows = duckdb_rows(data_dir, sql)
     cols = spark_df.columns
@@ -51,9 +65,9 @@ def diff(spark_df, data_dir: str, sql: str, limit: int = 5) -> list[str]:
     want = normalized(ref_rows)
     if len(got) != len(want):
         problems.append(f"row count {len(got)} vs reference {len(want)}")
-    gs, ws = set(got), set(want)
-    for r in [r for r in got if r not in ws][:limit]:
-        problems.append(f"only in result: {r}")
-    for r in [r for r in want if r not in gs][:limit]:
-        problems.append(f"only in reference: {r}")
+    for g, w in zip(got, want):
+        if len(problems) >= limit:
+            break
+        if len(g) != len(w) or not all(_close(a, b) for a, b in zip(g, w)):
+            problems.append(f"result {g}\n   reference {w}")
     return problems
