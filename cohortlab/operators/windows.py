@@ -133,12 +133,17 @@ def window_sums(
     horizons: tuple[int, ...],
     broadcast: bool,
     day_bounds: tuple[object, object] | None = None,
+    preaggregate: bool | None = None,
 ) -> DataFrame:
     """Sums in cents per distinct ``(user_token, _anchor_day)``, one column per window.
 
     ``anchors`` must hold distinct ``(user_token, _anchor_day)`` pairs with a
-    non-NULL seller.  Pairs without any fact in reach are absent.
+    non-NULL seller.  Pairs without any fact in reach are absent.  Facts are
+    reduced to one row per seller and day before the join unless the anchors
+    are broadcast (``preaggregate`` overrides that; a stream must not
+    pre-aggregate, since its one stateful step is the final sum).
     """
+    preaggregate = (not broadcast) if preaggregate is None else preaggregate
     max_h = max(horizons)
     lo = hi = None
     if day_bounds is not None and day_bounds[0] is not None:
@@ -146,10 +151,10 @@ def window_sums(
         hi = F.date_add(F.lit(day_bounds[1]).cast("date"), max_h + 1)
     measures = [m.name for f in feeds for m in f.measures]
     parts = [_feed_rows(df, feed, lo, hi) for feed, df in feeds.items()]
-    if not broadcast:
+    if preaggregate:
         parts = [_daily(p, [m.name for m in f.measures]) for p, f in zip(parts, feeds)]
     facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if not broadcast and len(parts) > 1:
+    if preaggregate and len(parts) > 1:
         facts = _daily(facts, measures)
 
     side = F.broadcast(anchors) if broadcast else anchors
@@ -165,7 +170,7 @@ def window_sums(
     return joined.groupBy(KEY, ANCHOR_DAY).agg(*sums)
 
 
-def _anchor_plan(
+def plan_anchors(
     cohort: DataFrame, anchor: str, cfg: StudyConfig
 ) -> tuple[DataFrame, DataFrame, bool, tuple[object, object]]:
     """Checkpoints the cohort and measures its distinct anchor pairs.
@@ -198,7 +203,7 @@ def pre_post_windows(
     zeros.  ``feeds`` maps each fact feed to its DataFrame; the columns come
     out in feed order, laid out as ``window_layout`` describes.
     """
-    cohort, pairs, small, bounds = _anchor_plan(cohort, anchor, cfg)
+    cohort, pairs, small, bounds = plan_anchors(cohort, anchor, cfg)
     sums = window_sums(pairs, feeds, cfg.horizons, broadcast=small, day_bounds=bounds)
     names = window_column_names(tuple(feeds), cfg.horizons)
     keyed = cohort.withColumn(ANCHOR_DAY, calendar_date(anchor))
@@ -215,7 +220,7 @@ def anchor_band_rows(
     seller is in; the cohort side is broadcast only when its row count is
     within the broadcast limit.
     """
-    cohort, _, small, _ = _anchor_plan(cohort, anchor, cfg)
+    cohort, _, small, _ = plan_anchors(cohort, anchor, cfg)
     left = cohort.where(F.col(KEY).isNotNull()).select(KEY, "case_type", anchor, calendar_date(anchor).alias(ANCHOR_DAY))
     side = F.broadcast(left) if small else left
     pay = payments.where(F.col(KEY).isNotNull())

@@ -373,3 +373,71 @@ def propensity_matched_controls(spark: SparkSession, data_dir: str, cfg: StudyCo
 
 def loss_uplift_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     return models.loss_uplift_model(_case_study_only(spark, data_dir, cfg), cfg=cfg)
+
+
+# -- jobs that store tables ----------------------------------------------------------------------
+def cohort_build(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stores the four case-level stage tables and the seller-by-arm roll-up; returns the stored roll-up."""
+    from cohortlab.sources.store import TableStore
+
+    return studies.store_population(TableStore(spark), _inputs(spark, data_dir, *COHORT_TABLES), cfg).rollup
+
+
+def study_refresh(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Full scheduled run: every stage table and both results stored, then reconciliation counts.
+
+    All seven inputs are read and checked against their declared schemas
+    first, so a missing or mistyped input fails the run before anything is
+    written.  Each table replaces its previous version atomically.
+    """
+    from cohortlab.sources.store import TableStore
+
+    store = TableStore(spark)
+    i = _inputs(spark, data_dir)
+    pop = studies.store_population(store, i, cfg)
+    results = studies.store_studies(store, i, pop.rollup, cfg)
+    return checks.stage_reconciliation(
+        {
+            "combined_cohort": pop.combined,
+            "cohort_case_actions": pop.case_rows,
+            "seller_rollup": pop.rollup,
+            "case_study": results["case_study"],
+            "request_study": results["request_study"],
+        }
+    )
+
+
+def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, quarantine and repeat counts per input; quarantined rows are stored per table."""
+    from cohortlab.sources.store import TableStore
+    from cohortlab.sources.tables import INPUT_SCHEMAS, read_input
+
+    store = TableStore(spark)
+    frames = {name: read_input(spark, data_dir, name) for name in INPUT_SCHEMAS}
+    report, quarantined = checks.validate_inputs(frames)
+    for name, rows in quarantined.items():
+        store.write(rows, f"quarantine/{name}")
+    return report
+
+
+def result_export(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Writes both study results whole to export folders and counts what was written, read back."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from cohortlab.sources.store import TableStore
+
+    store = TableStore(spark)
+    cs, rs = _both_studies(spark, data_dir, cfg)
+    parts = []
+    for name, df in (("case_study", cs), ("request_study", rs)):
+        written = store.write(df, f"exports/{name}")
+        parts.append(
+            written.agg(
+                F.count(F.lit(1)).alias("rows_written"),
+                F.count_distinct("user_token").alias("distinct_sellers"),
+                F.sum(F.col("rule_flagged").cast("bigint")).alias("rule_flagged_sum"),
+            ).select(F.lit(name).alias("result_name"), "*")
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -542,3 +542,28 @@ SELECT test_user_token, control_user_token, test_pre_90d_gpv_dllr, control_pre_9
          row_number() OVER (PARTITION BY t.user_token ORDER BY ABS(t.v - c.v), c.user_token) AS rn
   FROM t CROSS JOIN c) p
 WHERE rn = 1""")
+
+
+def _validation(table: str) -> str:
+    fields = [f.name for f in _SCHEMAS[table].fields]
+    from cohortlab.sources.tables import LINK_COLUMNS
+
+    null = " OR ".join(f"{c} IS NULL" for c in LINK_COLUMNS[table])
+    return (
+        f"SELECT '{table}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_read,"
+        f" CAST(COUNT(*) FILTER (WHERE {null}) AS BIGINT) AS rows_quarantined,"
+        f" CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {', '.join(fields)} FROM {table}) d) AS BIGINT) AS repeated_rows"
+        f" FROM {table}"
+    )
+
+
+INPUT_VALIDATION_SQL = "\nUNION ALL ".join(_validation(t) for t in _SCHEMAS)
+
+RESULT_EXPORT_SQL = _with_studies(
+    "\nUNION ALL ".join(
+        f"SELECT '{t}' AS result_name, CAST(COUNT(*) AS BIGINT) AS rows_written,"
+        f" CAST(COUNT(DISTINCT user_token) AS BIGINT) AS distinct_sellers,"
+        f" CAST(SUM(rule_flagged) AS BIGINT) AS rule_flagged_sum FROM {t}"
+        for t in ("case_study", "request_study")
+    )
+)

@@ -73,3 +73,34 @@ def request_study(
     """Request-type table: 17 response columns and 40 window sums around the request being sent."""
     rollup = rollup if rollup is not None else build_population(inputs, cfg).rollup
     return request_windows(outcomes.request_outcome_flags(rollup, cfg), inputs, windows.ALL_FEEDS, cfg)
+
+
+def store_population(store, inputs: StudyInputs, cfg: StudyConfig = DEFAULT_CONFIG) -> Population:
+    """Builds the population stage by stage, storing each stage and reading the next one from it.
+
+    Each stored table replaces its previous version atomically, and every
+    stage after the first starts from the stored copy of the one before, so
+    lineage is cut at each stage and no stage is computed twice.
+    """
+    tagged = store.write(cohorts.tagged_cohort(inputs.audit_log, inputs.credit_cases, cfg), "tagged_cohort")
+    control = store.write(
+        cohorts.control_cohort(inputs.credit_cases, inputs.audit_log, inputs.prior_test_cases, cfg), "control_cohort"
+    )
+    combined = store.write(cohorts.combine_arms(tagged, control), "combined_cohort")
+    case_rows = store.write(cohorts.attach_case_actions(combined, inputs.case_actions), "cohort_case_actions")
+    rollup = store.write(cohorts.seller_rollup(case_rows), "seller_rollup")
+    return Population(tagged, control, combined, case_rows, rollup)
+
+
+def store_studies(store, inputs: StudyInputs, rollup: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> dict:
+    """Stores both flag tables and both study results; returns every stored table by name."""
+    case_flags = store.write(outcomes.case_outcome_flags(rollup), "case_outcome_flags")
+    request_flags = store.write(outcomes.request_outcome_flags(rollup, cfg), "request_outcome_flags")
+    case = store.write(case_windows(case_flags, inputs, windows.ALL_FEEDS, cfg), "case_study")
+    request = store.write(request_windows(request_flags, inputs, windows.ALL_FEEDS, cfg), "request_study")
+    return {
+        "case_outcome_flags": case_flags,
+        "request_outcome_flags": request_flags,
+        "case_study": case,
+        "request_study": request,
+    }

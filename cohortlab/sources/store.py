@@ -76,18 +76,33 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def _new_version(self, name: str) -> str:
+        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Writes ``df`` as a new version of ``name`` and returns the stored rows, read back."""
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
+        path = self._new_version(name)
         writer = df.write.mode("error").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         return self.spark.read.parquet(path)
 
-    def read(self, name: str) -> DataFrame:
+    def write_parts(self, parts: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+        """Writes several datasets as ONE new version of ``name``; readers switch to all of them at once.
+
+        Each part is a sub-folder; the version's own ``_SUCCESS`` marker is
+        created only after every part has been committed by Spark.
+        """
+        path = self._new_version(name)
+        for part, df in parts.items():
+            df.write.mode("error").format("parquet").save(f"{path}/{part}")
+        marker = self._Path(f"{path}/_SUCCESS")
+        self._fs(path).create(marker, False).close()
+        return {part: self.spark.read.parquet(f"{path}/{part}") for part in parts}
+
+    def read(self, name: str, part: str | None = None) -> DataFrame:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(f"{path}/{part}" if part else path)
