@@ -76,7 +76,11 @@ def bootstrap_effects(df: DataFrame, anchor: str, resamples: int, seed: int, cfg
             F.sum(F.when(is_control, F.col("w") * F.col(c))).alias(f"c_{c}"),
         ]
     per_r = weighted.groupBy("r").agg(*aggs)
-    fields = [(None, m, n, [(F.col(f"t_{c}") / F.col("nt")) - (F.col(f"c_{c}") / F.col("nc"))]) for m, n, c in cols]
+    # A resample that draws no seller of one arm has no effect; its NULL is left out of the percentiles.
+    fields = [
+        (None, m, n, [F.try_divide(F.col(f"t_{c}"), F.col("nt")) - F.try_divide(F.col(f"c_{c}"), F.col("nc"))])
+        for m, n, c in cols
+    ]
     long = _long_from_arm_row(per_r, fields, ["eff"])
     return long.groupBy("measure", "horizon").agg(
         F.percentile("eff", F.array(F.lit(0.025), F.lit(0.975))).alias("q"),
@@ -91,7 +95,11 @@ def bootstrap_effect_intervals(
     seed: int = 20240630,
     cfg: StudyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Poisson-bootstrap 95% intervals for every difference-in-differences effect with both arms present."""
+    """Poisson-bootstrap 95% intervals for every difference-in-differences effect with both arms present.
+
+    Resamples in which an arm draws total weight 0 are left out of the
+    percentiles (with one seller in an arm that happens in about 37% of them).
+    """
     intervals = bootstrap_effects(case_study, CASE_ANCHOR, resamples, seed, cfg).unionByName(
         bootstrap_effects(request_study, REQUEST_ANCHOR, resamples, seed, cfg)
     )
