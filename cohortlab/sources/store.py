@@ -27,13 +27,18 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """The session's shared work folder.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one.  Only when the
-    setting is absent (a local session, as in tests) is a new local folder
-    made, once per Spark context, and used as the checkpoint folder as well.
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the
+    checkpoint folder already set on the context.  Only a local session with
+    neither (as in tests) gets a new local folder, made once per Spark context
+    and used as the checkpoint folder as well; on a cluster a machine-local
+    folder would not be reachable by the executors, so that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = root or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
         root = _LOCAL_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="cohortlab-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
