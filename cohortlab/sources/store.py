@@ -9,6 +9,11 @@ no reader resolves; its rerun simply writes a newer version.  Nothing is
 deleted: older versions may still be read by running jobs, and pruning them
 is left to the storage retention policy.
 
+A table kept current by a stream is stored as change sets instead: each
+micro-batch commits only its updated rows as a new version, readers combine
+the newest base version with the change sets after it, and the combined rows
+are written back now and then as a new base (marked ``_BASE``).
+
 The root comes from the caller or, by default, from the session's
 ``spark.checkpoint.dir``, the shared folder that every executor can reach.
 """
@@ -111,3 +116,62 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(f"{path}/{part}" if part else path)
+
+    # -- change sets (merge on read) --------------------------------------------------
+    def _committed_versions(self, name: str) -> list[str]:
+        """Paths of every committed version of ``name``, oldest first."""
+        tdir = self._Path(self.table_dir(name))
+        fs = self._fs(self.table_dir(name))
+        if not fs.exists(tdir):
+            return []
+        names = sorted(st.getPath().getName() for st in fs.listStatus(tdir) if st.isDirectory())
+        paths = [f"{self.table_dir(name)}/{v}" for v in names if v.startswith("v")]
+        return [p for p in paths if fs.exists(self._Path(f"{p}/_SUCCESS"))]
+
+    def _live_versions(self, name: str) -> list[str]:
+        """The newest base version and every committed change set after it."""
+        paths = self._committed_versions(name)
+        fs = self._fs(self.table_dir(name))
+        start = 0
+        for i, p in enumerate(paths):
+            if fs.exists(self._Path(f"{p}/_BASE")):
+                start = i
+        return paths[start:]
+
+    def add_changes(self, df: DataFrame, name: str) -> None:
+        """Commits ``df`` as the newest change set of ``name``; only these rows are written.
+
+        A change-set table is read with ``read_changes``, which puts the live
+        change sets back together.  Writing a replayed batch again adds an
+        identical change set, which changes nothing on read.
+        """
+        df.write.mode("error").format("parquet").save(self._new_version(name))
+
+    def change_count(self, name: str) -> int:
+        """Change sets written since the last base (the base itself not counted)."""
+        return max(0, len(self._live_versions(name)) - 1)
+
+    def read_changes(self, name: str) -> DataFrame | None:
+        """Every row of the live change sets, with ``_version`` numbering them oldest first; None if none."""
+        from functools import reduce
+
+        from pyspark.sql import functions as F
+
+        live = self._live_versions(name)
+        if not live:
+            return None
+        parts = [self.spark.read.parquet(p).withColumn("_version", F.lit(i)) for i, p in enumerate(live)]
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def compact(self, merged: DataFrame, name: str) -> DataFrame:
+        """Writes ``merged`` (the current rows, read from the change sets) as a new base version.
+
+        The ``_BASE`` marker is added after Spark's commit; a base cut short
+        before its marker is read as one more change set holding current
+        rows, which gives the same result.
+        """
+        path = self._new_version(name)
+        merged.write.mode("error").format("parquet").save(path)
+        self._fs(path).create(self._Path(f"{path}/_BASE"), False).close()
+        return self.spark.read.parquet(path)
+

@@ -11,10 +11,14 @@ and every sink write is idempotent for a replayed micro-batch.
 * Aggregates (daily totals, per-case audit facts, window sums) run as
   streaming aggregations in update mode with no watermark, so a late row for
   an old day is never dropped: it updates that day's state.  Each batch's
-  updated groups carry full current values, and ``upsert`` replaces those
-  keys in the stored table; replaying a batch writes the same values again.
-* Upserts by ``case_id`` keep the row with the greatest ``loaded_at``, so an
-  older or repeated load never replaces a newer one.
+  updated groups carry full current values and are committed as one change
+  set of the stored table (``merge_changes``); a read takes each key's row
+  from the newest change set, and every ``COMPACT_EVERY`` batches the
+  current rows are written back as a new base.  A batch thus writes only its
+  own rows, and replaying a batch adds an identical change set.
+* Case action loads are merged the same way, except that the current row of
+  a case is the one with the greatest ``loaded_at``, so an older or repeated
+  load never replaces a newer one.
 
 State grows with the number of keys (audit ids, seller-days, cases); on a
 cluster the RocksDB state store provider is the intended backend.
@@ -24,7 +28,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,17 +59,44 @@ def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_root(spark)}/cohortlab-streams/{job}-{tag}"
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+COMPACT_EVERY = 16
 
 
-def upsert(store: TableStore, name: str, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Replaces the rows of ``updates``' keys in stored table ``name`` (keys compared null-safely)."""
-    if not store.exists(name):
-        return store.write(updates, name)
-    current = store.read(name)
-    kept = current.join(updates.select(*keys), _null_safe_keys(current, updates, keys), "left_anti")
-    return store.write(kept.unionByName(updates), name)
+def latest_by_version(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Current rows of a change-set table: per key (NULL keys are one key), the row of the newest change set."""
+
+    def pick(changes: DataFrame) -> DataFrame:
+        order = [c for c in changes.columns if c != "_version"]
+        rest = [c for c in order if c not in keys]
+        row = F.max_by(F.struct(*rest), "_version").alias("_row")
+        return changes.groupBy(*keys).agg(row).select(*keys, "_row.*").select(*order)
+
+    return pick
+
+
+def current_rows(store: TableStore, name: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current table ``name``: its base alone, or ``pick`` over the base and the change sets after it."""
+    changes = store.read_changes(name)
+    if changes is None:
+        raise FileNotFoundError(f"table {name} has no committed version under {store.root}")
+    if store.change_count(name) == 0:
+        return changes.drop("_version")
+    return pick(changes)
+
+
+def merge_changes(
+    store: TableStore, name: str, updates: DataFrame, pick: Callable[[DataFrame], DataFrame],
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Adds a micro-batch's updated rows to ``name`` as a change set, compacting every ``compact_every`` sets.
+
+    A batch writes only its own rows, so its cost follows the batch, not the
+    table; the full table is rewritten once per ``compact_every`` batches.
+    ``updates`` must hold each key at most once.
+    """
+    store.add_changes(updates, name)
+    if store.change_count(name) >= compact_every:
+        store.compact(current_rows(store, name, pick), name)
 
 
 def run_until_caught_up(query_df: DataFrame, home: str, handler: Callable[[DataFrame, int], None], mode: str = "update") -> None:
@@ -114,10 +144,11 @@ def stream_daily_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = batch.select(
             "user_token", "pmt_date", cents_to_dollars("cb").alias("cb_dllr"), cents_to_dollars("loss").alias("loss_dllr")
         )
-        upsert(store, "daily_chargebacks", rows, ["user_token", "pmt_date"])
+        merge_changes(store, "daily_chargebacks", rows, pick)
 
+    pick = latest_by_version(["user_token", "pmt_date"])
     run_until_caught_up(sums, home, merge)
-    return store.read("daily_chargebacks")
+    return current_rows(store, "daily_chargebacks", pick)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +166,11 @@ def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
             "user_token", "payment_date", F.size("unit_set").cast("bigint").alias("units"),
             cents_to_dollars("cents").alias("gpv_dllr"),
         )
-        upsert(store, "seller_daily_volume", rows, ["user_token", "payment_date"])
+        merge_changes(store, "seller_daily_volume", rows, pick)
 
+    pick = latest_by_version(["user_token", "payment_date"])
     run_until_caught_up(sums, home, merge)
-    return store.read("seller_daily_volume")
+    return current_rows(store, "seller_daily_volume", pick)
 
 
 # -- current case actions -------------------------------------------------------------------
@@ -148,14 +180,14 @@ def stream_case_actions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, f"{home}/tables")
     loads = stream_input(spark, data_dir, "case_actions")
 
+    def pick(changes: DataFrame) -> DataFrame:
+        return outcomes.latest_per_case(changes.drop("_version"))
+
     def merge(batch: DataFrame, _: int) -> None:
-        latest = outcomes.latest_per_case(batch)
-        if store.exists("case_actions_current"):
-            latest = outcomes.latest_per_case(store.read("case_actions_current").unionByName(latest))
-        store.write(latest, "case_actions_current")
+        merge_changes(store, "case_actions_current", outcomes.latest_per_case(batch), pick)
 
     run_until_caught_up(loads, home, merge, mode="append")
-    return store.read("case_actions_current")
+    return current_rows(store, "case_actions_current", pick)
 
 
 # -- the test arm ------------------------------------------------------------------------
@@ -184,8 +216,11 @@ def stream_tagged_cohort(spark: SparkSession, data_dir: str, cfg: StudyConfig =
         )
     )
 
+    pick = latest_by_version(["case_id"])
+
     def merge(batch: DataFrame, _: int) -> None:
-        state = upsert(store, "audit_case_state", batch, ["case_id"])
+        merge_changes(store, "audit_case_state", batch, pick)
+        state = current_rows(store, "audit_case_state", pick)
         null_excluded = state.where(F.col("case_id").isNull() & (F.col("excluded") == 1)).select(F.count(F.lit(1))).scalar()
         kept = state.where(
             F.col("case_id").isNotNull()
@@ -224,12 +259,14 @@ def stream_case_volume_windows(spark: SparkSession, data_dir: str, cfg: StudyCon
     # The banded join runs per micro-batch; the aggregate over it is the streaming state.
     key = [windows.KEY, windows.ANCHOR_DAY]
 
+    pick = latest_by_version(key)
+
     def merge(batch: DataFrame, _: int) -> None:
-        upsert(store, "window_sums", batch, key)
+        merge_changes(store, "window_sums", batch, pick)
 
     run_until_caught_up(sums, home, merge)
     names = windows.window_column_names((windows.PAYMENTS,), cfg.horizons)
-    stored = store.read("window_sums")
+    stored = current_rows(store, "window_sums", pick)
     keyed = flags.withColumn(windows.ANCHOR_DAY, calendar_date("case_created_at"))
     out = keyed.join(stored, key, "left")
     return out.select(*flags.columns, *[cents_to_dollars(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in names])
