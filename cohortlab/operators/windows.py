@@ -248,3 +248,52 @@ def first_anchor_per_seller(case_actions: DataFrame) -> DataFrame:
 def pre_post_metrics(case_actions: DataFrame, payments: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Payment volume before and after each seller's first case creation."""
     return pre_post_windows(first_anchor_per_seller(case_actions), "anchor_at", {PAYMENTS: payments}, cfg)
+
+
+def event_panel(
+    cohort: DataFrame, payments: DataFrame, anchor: str, lo: int, hi: int, cfg: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per arm and day offset ``lo..hi`` from the anchor day: arm size, payment rows, volume and volume per seller.
+
+    Arm members are the cohort rows with a seller and an anchor; every offset
+    is reported for every arm, with zeros where no payment falls.  The mean
+    divides by the whole arm, sellers without payments included, so the
+    panel traces the average seller's volume through time around the event.
+
+    Plan: the members are checkpointed and counted; within the broadcast
+    limit they are broadcast into the payment scan and the aggregate by
+    (arm, offset) is partial map-side, so the output of every task is at most
+    arms x offsets rows however skewed the sellers are.  Above the limit the
+    payments are first reduced to one row per seller and day.
+    """
+    cohort, _, _, bounds = plan_anchors(cohort, anchor, cfg)
+    members = cohort.where(F.col(KEY).isNotNull() & F.col(anchor).isNotNull()).select(
+        KEY, "case_type", calendar_date(anchor).alias(ANCHOR_DAY)
+    )
+    small = members.count() <= cfg.broadcast_anchor_rows
+    rows = payments.where(F.col(KEY).isNotNull() & F.col("payment_date").isNotNull())
+    if bounds[0] is not None:
+        first, last = F.lit(bounds[0]).cast("date"), F.lit(bounds[1]).cast("date")
+        rows = rows.where(F.col("payment_date").between(F.date_add(first, lo), F.date_add(last, hi)))
+    facts = rows.select(KEY, F.col("payment_date").alias(FACT_DAY), F.col("gpv_cents").alias("cents"), F.lit(1).alias("n"))
+    if not small:
+        facts = facts.groupBy(KEY, FACT_DAY).agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("n"))
+    side = F.broadcast(members) if small else members
+    offset = F.datediff(facts[FACT_DAY], side[ANCHOR_DAY])
+    joined = facts.join(side, (facts[KEY] == side[KEY]) & offset.between(lo, hi), "inner")
+    sums = joined.groupBy(side["case_type"].alias("case_type"), offset.alias("offset_days")).agg(
+        F.sum("cents").alias("cents"), F.sum("n").alias("payment_rows")
+    )
+    grid = members.groupBy("case_type").agg(F.count(F.lit(1)).alias("sellers")).select(
+        "case_type", "sellers", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("offset_days")
+    )
+    out = grid.join(sums, ["case_type", "offset_days"], "left")
+    gpv = cents_to_dollars(F.coalesce(F.col("cents"), F.lit(0)))
+    return out.select(
+        "case_type",
+        F.col("offset_days").cast("int").alias("offset_days"),
+        "sellers",
+        F.coalesce(F.col("payment_rows"), F.lit(0)).cast("bigint").alias("payment_rows"),
+        gpv.alias("gpv_dllr"),
+        (gpv.cast("double") / F.col("sellers")).alias("mean_gpv_dllr"),
+    )

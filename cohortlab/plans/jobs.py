@@ -240,6 +240,14 @@ def anchor_band_payments(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return windows.anchor_band_rows(flags, i.daily_payments, "case_created_at", -reach, reach + 1, cfg)
 
 
+def event_study_panel(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily volume per arm at each offset within the widest window around case creation, for event-study plots."""
+    i = _inputs(spark, data_dir, *COHORT_TABLES, "daily_payments")
+    flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)
+    reach = max(cfg.horizons)
+    return windows.event_panel(flags, i.daily_payments, "case_created_at", -reach, reach + 1, cfg)
+
+
 def case_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     return studies.case_study(_inputs(spark, data_dir), cfg)
 

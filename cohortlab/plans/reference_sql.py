@@ -382,6 +382,24 @@ FROM case_outcome_flags s JOIN daily_payments p ON s.user_token = p.user_token
 WHERE date_diff('day', CAST(s.case_created_at AS DATE), p.payment_date) BETWEEN -{max(_C.horizons)} AND {max(_C.horizons) + 1}""")
 
 
+# Per arm and offset in the widest window: arm size, payment rows and volume, zeros where nothing falls.
+EVENT_STUDY_PANEL_SQL = _with(f"""
+, arms AS (SELECT user_token, case_type, CAST(case_created_at AS DATE) AS d FROM case_outcome_flags
+           WHERE user_token IS NOT NULL)
+, sizes AS (SELECT case_type, COUNT(*) AS sellers FROM arms GROUP BY case_type)
+, grid AS (SELECT case_type, sellers, CAST(unnest(range(-{max(_C.horizons)}, {max(_C.horizons) + 2})) AS INTEGER) AS offset_days
+           FROM sizes)
+, sums AS (SELECT a.case_type, CAST(date_diff('day', a.d, p.payment_date) AS INTEGER) AS offset_days,
+                  SUM(p.gpv_cents) AS cents, COUNT(*) AS n
+           FROM arms a JOIN daily_payments p ON a.user_token = p.user_token
+           WHERE date_diff('day', a.d, p.payment_date) BETWEEN -{max(_C.horizons)} AND {max(_C.horizons) + 1}
+           GROUP BY 1, 2)
+SELECT g.case_type, g.offset_days, CAST(g.sellers AS BIGINT) AS sellers, CAST(COALESCE(s.n, 0) AS BIGINT) AS payment_rows,
+       {_dollars('COALESCE(s.cents, 0)')} AS gpv_dllr,
+       CAST({_dollars('COALESCE(s.cents, 0)')} AS DOUBLE) / g.sellers AS mean_gpv_dllr
+FROM grid g LEFT JOIN sums s ON g.case_type = s.case_type AND g.offset_days = s.offset_days""")
+
+
 def _stage_counts(stage: str, source: str, has_case: bool, has_seller: bool) -> str:
     case = "CAST(COUNT(DISTINCT case_id) AS BIGINT)" if has_case else "CAST(NULL AS BIGINT)"
     seller = "CAST(COUNT(DISTINCT user_token) AS BIGINT)" if has_seller else "CAST(NULL AS BIGINT)"

@@ -47,6 +47,7 @@ CASES = {
     "request_loss_windows": jobs.request_loss_windows,
     "request_profit_windows": jobs.request_profit_windows,
     "anchor_band_payments": jobs.anchor_band_payments,
+    "event_study_panel": jobs.event_study_panel,
     "case_study": jobs.case_study,
     "request_study": jobs.request_study,
     "stage_reconciliation": jobs.stage_reconciliation,
@@ -88,7 +89,8 @@ def test_matches_reference_on_odd_rows(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["tagged_cohort", "control_cohort", "seller_rollup", "case_study", "request_study",
-                                  "pre_post_metrics", "stage_reconciliation", "seller_lifetime_dollars"])
+                                  "pre_post_metrics", "stage_reconciliation", "seller_lifetime_dollars",
+                                  "event_study_panel"])
 def test_matches_reference_at_sf0_01(spark, sf01, name):
     assert diff(CASES[name](spark, sf01), sf01, REFERENCE[name]) == []
 

@@ -46,6 +46,32 @@ def test_shuffle_path_equals_broadcast_path(spark):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+
+def test_event_panel_paths_agree_and_count_every_offset(spark):
+    anchor = ts("2023-03-10 15:00:00")
+    pays = [
+        {"user_token": u, "payment_date": day("2023-03-10") + dt.timedelta(days=o), "unit_token": "U", "gpv_cents": 5}
+        for o in BOUNDARY_OFFSETS
+        for u in ("S1", "S2")
+    ] + [{"user_token": "S1", "payment_date": day("2023-03-10"), "unit_token": "U2", "gpv_cents": None}]
+    cohort = spark.createDataFrame(
+        [("S1", "test", anchor), ("S2", "control", anchor), ("S3", "test", anchor), (None, "test", anchor)],
+        "user_token string, case_type string, anchor_at timestamp_ntz",
+    )
+    pay = table(spark, "daily_payments", pays)
+    small = windows.event_panel(cohort, pay, "anchor_at", -180, 181, StudyConfig(broadcast_anchor_rows=10**9))
+    large = windows.event_panel(cohort, pay, "anchor_at", -180, 181, StudyConfig(broadcast_anchor_rows=0))
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+    rows = {(r["case_type"], r["offset_days"]): r for r in small.collect()}
+    assert len(rows) == 2 * 362
+    # S1 and S3 make the test arm; the NULL seller is not a member.
+    assert rows[("test", 0)]["sellers"] == 2
+    assert rows[("test", 0)]["payment_rows"] == 2
+    assert rows[("test", 0)]["gpv_dllr"] == Decimal("0.05")
+    assert rows[("test", 0)]["mean_gpv_dllr"] == 0.025
+    assert rows[("control", 181)]["gpv_dllr"] == Decimal("0.05")
+    assert rows[("control", 2)]["payment_rows"] == 0 and rows[("control", 2)]["gpv_dllr"] == Decimal("0.00")
+
 def test_sellers_without_facts_and_null_only_windows_get_zero(spark):
     cohort = spark.createDataFrame([("S1", ts("2023-03-10 09:00:00")), ("S2", ts("2023-03-10 09:00:00"))],
                                    "user_token string, anchor_at timestamp_ntz")
