@@ -342,3 +342,51 @@ def stratified_sample(case_study: DataFrame, fraction: float = 0.1, seed: int =
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+def repeat_case_rates(case_flags: DataFrame, credit_cases: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per arm: sellers, and how many of them got another credit case within each horizon after their study case.
+
+    A later case is a credit case of the same seller (copies of one case id
+    taken at their earliest creation time) created strictly after the
+    seller's ``case_created_at``; its distance is counted in calendar days.
+    Rates divide by every seller of the arm.
+
+    Plan: the study sellers are joined to their own cases inside a band of
+    the widest horizon, broadcast when their count is within the broadcast
+    limit; each seller's nearest later case is a ``min`` with partial
+    aggregation, so a seller with very many cases never sits whole in one task.
+    """
+    from cohortlab.functions import calendar_day_diff
+
+    horizons = cfg.horizons
+    members = case_flags.where(F.col("user_token").isNotNull() & F.col("case_created_at").isNotNull()).select(
+        "user_token", "case_type", "case_created_at"
+    )
+    cases = (
+        credit_cases.where(F.col("case_id").isNotNull() & F.col("user_token").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("case_id", "user_token")
+        .agg(F.min("created_at").alias("created_at"))
+    )
+    small = members.count() <= cfg.broadcast_anchor_rows
+    side = F.broadcast(members) if small else members
+    days = calendar_day_diff(side["case_created_at"], cases["created_at"])
+    later = cases.join(
+        side,
+        (cases["user_token"] == side["user_token"])
+        & (cases["created_at"] > side["case_created_at"])
+        & (days <= max(horizons)),
+        "inner",
+    )
+    nearest = later.groupBy(side["user_token"].alias("user_token"), side["case_type"].alias("case_type")).agg(
+        F.min(days).alias("days")
+    )
+    per_seller = members.join(nearest, ["user_token", "case_type"], "left")
+    counts = [F.count(F.when(F.col("days") <= n, 1)).alias(f"repeat_{n}d_sellers") for n in horizons]
+    out = per_seller.groupBy("case_type").agg(F.count(F.lit(1)).alias("sellers"), *counts)
+    return out.select(
+        "case_type",
+        "sellers",
+        *[f"repeat_{n}d_sellers" for n in horizons],
+        *[(F.col(f"repeat_{n}d_sellers") / F.col("sellers")).alias(f"repeat_{n}d_rate") for n in horizons],
+    )

@@ -297,6 +297,12 @@ def request_type_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return summaries.request_type_summary(request_outcome_flags(spark, data_dir, cfg))
 
 
+def repeat_case_rates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    i = _inputs(spark, data_dir, *COHORT_TABLES)
+    flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)
+    return summaries.repeat_case_rates(flags, i.credit_cases, cfg)
+
+
 def response_time_histogram(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     return summaries.response_time_histogram(request_outcome_flags(spark, data_dir, cfg))
 

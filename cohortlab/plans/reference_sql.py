@@ -400,6 +400,21 @@ SELECT g.case_type, g.offset_days, CAST(g.sellers AS BIGINT) AS sellers, CAST(CO
 FROM grid g LEFT JOIN sums s ON g.case_type = s.case_type AND g.offset_days = s.offset_days""")
 
 
+# Per arm: sellers, and sellers with another credit case strictly after their case, within each horizon.
+REPEAT_CASE_RATES_SQL = _with(f"""
+, m AS (SELECT user_token, case_type, case_created_at FROM case_outcome_flags WHERE user_token IS NOT NULL)
+, c AS (SELECT case_id, user_token, MIN(created_at) AS created_at FROM credit_cases
+        WHERE case_id IS NOT NULL AND user_token IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2)
+, f AS (SELECT m.user_token, m.case_type,
+               MIN(date_diff('day', CAST(m.case_created_at AS DATE), CAST(c.created_at AS DATE))) AS d
+        FROM m JOIN c ON m.user_token = c.user_token AND c.created_at > m.case_created_at GROUP BY 1, 2)
+SELECT m.case_type, CAST(COUNT(*) AS BIGINT) AS sellers,
+       {", ".join(f"CAST(SUM(CASE WHEN f.d <= {n} THEN 1 ELSE 0 END) AS BIGINT) AS repeat_{n}d_sellers" for n in _C.horizons)},
+       {", ".join(f"CAST(SUM(CASE WHEN f.d <= {n} THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS repeat_{n}d_rate" for n in _C.horizons)}
+FROM m LEFT JOIN f ON m.user_token = f.user_token AND m.case_type = f.case_type
+GROUP BY m.case_type""")
+
+
 def _stage_counts(stage: str, source: str, has_case: bool, has_seller: bool) -> str:
     case = "CAST(COUNT(DISTINCT case_id) AS BIGINT)" if has_case else "CAST(NULL AS BIGINT)"
     seller = "CAST(COUNT(DISTINCT user_token) AS BIGINT)" if has_seller else "CAST(NULL AS BIGINT)"
