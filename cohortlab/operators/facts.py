@@ -32,6 +32,41 @@ def daily_chargebacks(chargebacks: DataFrame) -> DataFrame:
     )
 
 
+
+def chargeback_lag_profile(chargebacks: DataFrame) -> DataFrame:
+    """Per month of the disputed payment and days from payment to dispute: chargebacks, dollars and cumulative share.
+
+    Each chargeback id counts once (re-delivered copies are one chargeback;
+    the copy kept is the smallest by payment time, dispute time and amount).
+    Lags are calendar days and may be negative where the dispute is stamped
+    before the payment.  ``cumulative_share`` is the share of the month's
+    chargebacks that had arrived by that lag, which tells how complete the
+    loss sums of recent payment days are.
+
+    The id de-duplication is a hash aggregate with partial aggregation; the
+    running share is a window per month over at most one row per distinct lag.
+    """
+    from pyspark.sql import Window
+
+    from cohortlab.functions import calendar_day_diff, month_start
+
+    first = F.min(F.struct("payment_created_at", "disputed_at", "chargeback_cents")).alias("c")
+    one = chargebacks.where(F.col("chargeback_id").isNotNull()).groupBy("chargeback_id").agg(first).select("c.*")
+    rows = one.where(F.col("payment_created_at").isNotNull() & F.col("disputed_at").isNotNull())
+    per_lag = rows.groupBy(
+        month_start("payment_created_at").alias("pmt_month"),
+        calendar_day_diff("payment_created_at", "disputed_at").alias("lag_days"),
+    ).agg(F.count(F.lit(1)).alias("chargebacks"), F.sum("chargeback_cents").alias("cents"))
+    upto = Window.partitionBy("pmt_month").orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    month = Window.partitionBy("pmt_month")
+    return per_lag.select(
+        "pmt_month",
+        F.col("lag_days").cast("int").alias("lag_days"),
+        F.col("chargebacks").cast("bigint").alias("chargebacks"),
+        cents_to_dollars(F.coalesce(F.col("cents"), F.lit(0))).alias("chargeback_dllr"),
+        (F.sum("chargebacks").over(upto) / F.sum("chargebacks").over(month)).alias("cumulative_share"),
+    )
+
 def seller_daily_volume(payments: DataFrame) -> DataFrame:
     """One volume figure per seller and day, with the number of distinct units that day."""
     return payments.groupBy("user_token", "payment_date").agg(

@@ -144,6 +144,10 @@ def daily_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.daily_chargebacks(_inputs(spark, data_dir, "chargebacks").chargebacks)
 
 
+def chargeback_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.chargeback_lag_profile(_inputs(spark, data_dir, "chargebacks").chargebacks)
+
+
 def seller_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.seller_daily_volume(_inputs(spark, data_dir, "daily_payments").daily_payments)
 

@@ -282,6 +282,24 @@ FROM k LEFT JOIN p ON k.user_token IS NOT DISTINCT FROM p.user_token
 """
 
 
+# Per payment month and days to dispute: distinct chargebacks, dollars and the running share of the month.
+CHARGEBACK_LAG_PROFILE_SQL = f"""
+WITH one AS (
+  SELECT * FROM chargebacks WHERE chargeback_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY chargeback_id
+                             ORDER BY payment_created_at NULLS FIRST, disputed_at NULLS FIRST, chargeback_cents NULLS FIRST) = 1),
+per_lag AS (
+  SELECT CAST(date_trunc('month', payment_created_at) AS TIMESTAMP) AS pmt_month,
+         CAST(date_diff('day', CAST(payment_created_at AS DATE), CAST(disputed_at AS DATE)) AS INTEGER) AS lag_days,
+         CAST(COUNT(*) AS BIGINT) AS chargebacks, SUM(chargeback_cents) AS cents
+  FROM one WHERE payment_created_at IS NOT NULL AND disputed_at IS NOT NULL GROUP BY 1, 2)
+SELECT pmt_month, lag_days, chargebacks, {_dollars('COALESCE(cents, 0)')} AS chargeback_dllr,
+       CAST(SUM(chargebacks) OVER (PARTITION BY pmt_month ORDER BY lag_days) AS DOUBLE)
+         / SUM(chargebacks) OVER (PARTITION BY pmt_month) AS cumulative_share
+FROM per_lag
+"""
+
+
 def _skew(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, CAST(rn AS INTEGER) AS rank, user_token, CAST(n AS BIGINT) AS rows,

@@ -33,6 +33,7 @@ CASES = {
     "case_action_seller_span": jobs.case_action_seller_span,
     "case_actions_current": jobs.case_actions_current,
     "daily_chargebacks": jobs.daily_chargebacks,
+    "chargeback_lag_profile": jobs.chargeback_lag_profile,
     "seller_daily_volume": jobs.seller_daily_volume,
     "seller_daily_profit": jobs.seller_daily_profit,
     "seller_monthly_volume": jobs.seller_monthly_volume,
@@ -91,7 +92,7 @@ def test_matches_reference_on_odd_rows(spark, odd, name):
 
 @pytest.mark.parametrize("name", ["tagged_cohort", "control_cohort", "seller_rollup", "case_study", "request_study",
                                   "pre_post_metrics", "stage_reconciliation", "seller_lifetime_dollars",
-                                  "event_study_panel", "repeat_case_rates"])
+                                  "event_study_panel", "repeat_case_rates", "chargeback_lag_profile"])
 def test_matches_reference_at_sf0_01(spark, sf01, name):
     assert diff(CASES[name](spark, sf01), sf01, REFERENCE[name]) == []
 
