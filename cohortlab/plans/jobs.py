@@ -262,7 +262,7 @@ def request_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
 def stage_reconciliation(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     i = _inputs(spark, data_dir)
-    pop = studies.build_population(i, cfg)
+    pop = studies.build_population(i, cfg, settled=True)
     return checks.stage_reconciliation(
         {
             "combined_cohort": pop.combined,
@@ -277,7 +277,7 @@ def stage_reconciliation(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 # -- analysis of the studies ---------------------------------------------------------------------
 def _both_studies(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
     i = _inputs(spark, data_dir)
-    rollup = studies.build_population(i, cfg).rollup
+    rollup = studies.settle(studies.build_population(i, cfg).rollup)
     return studies.case_study(i, cfg, rollup), studies.request_study(i, cfg, rollup)
 
 

@@ -32,12 +32,26 @@ class Population:
     rollup: DataFrame
 
 
-def build_population(inputs: StudyInputs, cfg: StudyConfig = DEFAULT_CONFIG) -> Population:
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed under the session's shared folder, with its lineage cut."""
+    from cohortlab.sources.store import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def build_population(inputs: StudyInputs, cfg: StudyConfig = DEFAULT_CONFIG, settled: bool = False) -> Population:
+    """The stage tables of one run, lazy; ``settled`` checkpoints each stage and builds the next from it.
+
+    A job that uses several stages, or both studies, should settle the
+    population: otherwise every use recomputes the chain from the audit log.
+    """
+    keep = settle if settled else (lambda df: df)
     tagged = cohorts.tagged_cohort(inputs.audit_log, inputs.credit_cases, cfg)
     control = cohorts.control_cohort(inputs.credit_cases, inputs.audit_log, inputs.prior_test_cases, cfg)
-    combined = cohorts.combine_arms(tagged, control)
-    case_rows = cohorts.attach_case_actions(combined, inputs.case_actions)
-    rollup = cohorts.seller_rollup(case_rows)
+    combined = keep(cohorts.combine_arms(tagged, control))
+    case_rows = keep(cohorts.attach_case_actions(combined, inputs.case_actions))
+    rollup = keep(cohorts.seller_rollup(case_rows))
     return Population(tagged, control, combined, case_rows, rollup)
 
 
