@@ -390,3 +390,26 @@ def repeat_case_rates(case_flags: DataFrame, credit_cases: DataFrame, cfg: Study
         *[f"repeat_{n}d_sellers" for n in horizons],
         *[(F.col(f"repeat_{n}d_sellers") / F.col("sellers")).alias(f"repeat_{n}d_rate") for n in horizons],
     )
+
+
+def freeze_duration_summary(case_rows: DataFrame, thresholds: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Per arm and request type: frozen cohort cases and how soon they were unfrozen.
+
+    A case counts as frozen when it has a first freeze time.  It counts as
+    unfrozen when its first unfreeze is at or after that freeze; otherwise
+    it is still frozen (censored), including an unfreeze stamped before the
+    freeze.  Days are calendar days from freeze to unfreeze.  Only counts
+    and sums are taken, so a large group is never gathered in one task.
+    """
+    from cohortlab.functions import calendar_day_diff
+
+    unfrozen = F.col("min_unfreeze_at") >= F.col("min_freeze_at")
+    days = F.when(unfrozen, calendar_day_diff("min_freeze_at", "min_unfreeze_at"))
+    rows = case_rows.where(F.col("min_freeze_at").isNotNull()).select("case_type", "ssp_request_type", days.alias("days"))
+    return rows.groupBy("case_type", "ssp_request_type").agg(
+        F.count(F.lit(1)).alias("frozen_cases"),
+        F.count("days").alias("unfrozen_cases"),
+        (F.count(F.lit(1)) - F.count("days")).alias("still_frozen_cases"),
+        *[F.count(F.when(F.col("days") <= n, 1)).alias(f"unfrozen_within_{n}d") for n in thresholds],
+        F.avg(F.col("days").cast("double")).alias("mean_days_to_unfreeze"),
+    )

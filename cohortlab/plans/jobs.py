@@ -301,6 +301,10 @@ def request_type_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return summaries.request_type_summary(request_outcome_flags(spark, data_dir, cfg))
 
 
+def freeze_duration_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.freeze_duration_summary(_population(spark, data_dir, cfg).case_rows)
+
+
 def repeat_case_rates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     i = _inputs(spark, data_dir, *COHORT_TABLES)
     flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)

@@ -433,6 +433,21 @@ FROM m LEFT JOIN f ON m.user_token = f.user_token AND m.case_type = f.case_type
 GROUP BY m.case_type""")
 
 
+# Per arm and request type: frozen cohort cases, unfrozen at or after the freeze, still frozen, and days to unfreeze.
+FREEZE_DURATION_SUMMARY_SQL = _with("""
+SELECT case_type, ssp_request_type, CAST(COUNT(*) AS BIGINT) AS frozen_cases,
+       CAST(COUNT(d) AS BIGINT) AS unfrozen_cases, CAST(COUNT(*) - COUNT(d) AS BIGINT) AS still_frozen_cases,
+       CAST(SUM(CASE WHEN d <= 7 THEN 1 ELSE 0 END) AS BIGINT) AS unfrozen_within_7d,
+       CAST(SUM(CASE WHEN d <= 30 THEN 1 ELSE 0 END) AS BIGINT) AS unfrozen_within_30d,
+       CAST(SUM(CASE WHEN d <= 90 THEN 1 ELSE 0 END) AS BIGINT) AS unfrozen_within_90d,
+       CAST(AVG(d) AS DOUBLE) AS mean_days_to_unfreeze
+FROM (SELECT case_type, ssp_request_type,
+             CASE WHEN min_unfreeze_at >= min_freeze_at
+                  THEN date_diff('day', CAST(min_freeze_at AS DATE), CAST(min_unfreeze_at AS DATE)) END AS d
+      FROM cohort_case_actions WHERE min_freeze_at IS NOT NULL) x
+GROUP BY case_type, ssp_request_type""")
+
+
 def _stage_counts(stage: str, source: str, has_case: bool, has_seller: bool) -> str:
     case = "CAST(COUNT(DISTINCT case_id) AS BIGINT)" if has_case else "CAST(NULL AS BIGINT)"
     seller = "CAST(COUNT(DISTINCT user_token) AS BIGINT)" if has_seller else "CAST(NULL AS BIGINT)"
