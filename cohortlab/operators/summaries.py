@@ -413,3 +413,33 @@ def freeze_duration_summary(case_rows: DataFrame, thresholds: tuple[int, ...] =
         *[F.count(F.when(F.col("days") <= n, 1)).alias(f"unfrozen_within_{n}d") for n in thresholds],
         F.avg(F.col("days").cast("double")).alias("mean_days_to_unfreeze"),
     )
+
+
+def reviewed_status_outcomes(case_rows: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per arm and reviewed status of the request: requests and their response and action rates.
+
+    Works on cohort case rows that were sent a request, since the reviewed
+    status belongs to a case.  Response within N days uses the same signed
+    calendar-day count and flags as the request study; freeze, reserve and
+    any-action rates are shares of the requests.
+    """
+    from cohortlab.functions import any_presence_flag, presence_flag
+    from cohortlab.operators.outcomes import response_day_columns
+
+    flags = case_rows.where(F.col("ssp_sent_at").isNotNull()).select(
+        "case_type",
+        "ssp_reviewed_status",
+        presence_flag("ssp_first_response_at").alias("responded"),
+        *response_day_columns(cfg.response_thresholds)[1:],
+        presence_flag("min_freeze_at").alias("frozen"),
+        presence_flag("reserve_enabled_at").alias("reserved"),
+        any_presence_flag("reserve_enabled_at", "min_freeze_at").alias("acted"),
+    )
+    return flags.groupBy("case_type", "ssp_reviewed_status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        _mean("responded").alias("response_rate"),
+        *[_mean(f"ssp_completion_{n}d").alias(f"response_{n}d_rate") for n in cfg.response_thresholds],
+        _mean("frozen").alias("freeze_rate"),
+        _mean("reserved").alias("reserve_rate"),
+        _mean("acted").alias("action_rate"),
+    )

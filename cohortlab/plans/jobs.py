@@ -305,6 +305,10 @@ def freeze_duration_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig
     return summaries.freeze_duration_summary(_population(spark, data_dir, cfg).case_rows)
 
 
+def reviewed_status_outcomes(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return summaries.reviewed_status_outcomes(_population(spark, data_dir, cfg).case_rows, cfg)
+
+
 def repeat_case_rates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     i = _inputs(spark, data_dir, *COHORT_TABLES)
     flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)

@@ -448,6 +448,18 @@ FROM (SELECT case_type, ssp_request_type,
 GROUP BY case_type, ssp_request_type""")
 
 
+# Per arm and reviewed status, over cohort case rows sent a request: requests and response and action rates.
+REVIEWED_STATUS_OUTCOMES_SQL = _with(f"""
+SELECT case_type, ssp_reviewed_status, CAST(COUNT(*) AS BIGINT) AS requests,
+       AVG(CASE WHEN ssp_first_response_at IS NOT NULL THEN 1 ELSE 0 END) AS response_rate,
+       {", ".join(f"AVG(CASE WHEN date_diff('day', CAST(ssp_sent_at AS DATE), CAST(ssp_first_response_at AS DATE)) <= {n} THEN 1 ELSE 0 END) AS response_{n}d_rate" for n in _C.response_thresholds)},
+       AVG(CASE WHEN min_freeze_at IS NOT NULL THEN 1 ELSE 0 END) AS freeze_rate,
+       AVG(CASE WHEN reserve_enabled_at IS NOT NULL THEN 1 ELSE 0 END) AS reserve_rate,
+       AVG(CASE WHEN reserve_enabled_at IS NOT NULL OR min_freeze_at IS NOT NULL THEN 1 ELSE 0 END) AS action_rate
+FROM cohort_case_actions WHERE ssp_sent_at IS NOT NULL
+GROUP BY case_type, ssp_reviewed_status""")
+
+
 def _stage_counts(stage: str, source: str, has_case: bool, has_seller: bool) -> str:
     case = "CAST(COUNT(DISTINCT case_id) AS BIGINT)" if has_case else "CAST(NULL AS BIGINT)"
     seller = "CAST(COUNT(DISTINCT user_token) AS BIGINT)" if has_seller else "CAST(NULL AS BIGINT)"

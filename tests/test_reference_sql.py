@@ -56,6 +56,7 @@ CASES = {
     "arm_outcome_summary": jobs.arm_outcome_summary,
     "request_type_summary": jobs.request_type_summary,
     "freeze_duration_summary": jobs.freeze_duration_summary,
+    "reviewed_status_outcomes": jobs.reviewed_status_outcomes,
     "repeat_case_rates": jobs.repeat_case_rates,
     "response_time_histogram": jobs.response_time_histogram,
     "response_survival_curve": jobs.response_survival_curve,
@@ -94,7 +95,7 @@ def test_matches_reference_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", ["tagged_cohort", "control_cohort", "seller_rollup", "case_study", "request_study",
                                   "pre_post_metrics", "stage_reconciliation", "seller_lifetime_dollars",
                                   "event_study_panel", "repeat_case_rates", "chargeback_lag_profile",
-                                  "freeze_duration_summary"])
+                                  "freeze_duration_summary", "reviewed_status_outcomes"])
 def test_matches_reference_at_sf0_01(spark, sf01, name):
     assert diff(CASES[name](spark, sf01), sf01, REFERENCE[name]) == []
 
