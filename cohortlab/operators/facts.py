@@ -233,7 +233,11 @@ def heavy_hitter_sellers(payments: DataFrame, min_share: float = 0.01, capacity:
     reported set holds every seller at or above ``min_share`` and, with the
     cut at 0.9 of it, none under half of it for any capacity of 1000 or more.
     """
-    summaries = payments.select("user_token").mapInPandas(_misra_gries(capacity), _SUMMARY)
+    from cohortlab.sources.store import settle
+
+    # The summaries (at most capacity + 1 rows per task) are stored once, so the
+    # payments are read in a single pass for both the total and the estimates.
+    summaries = settle(payments.select("user_token").mapInPandas(_misra_gries(capacity), _SUMMARY))
     total = summaries.select(F.sum("seen")).scalar()
     merged = summaries.where(F.col("user_token").isNotNull()).groupBy("user_token").agg(F.sum("count").alias("est"))
     return merged.where(F.col("est") >= total * F.lit(min_share * 0.9)).select(

@@ -178,10 +178,9 @@ def plan_anchors(
     Returns the checkpointed cohort, the pairs, whether the pairs fit the
     broadcast limit, and the first and last anchor day.
     """
-    from cohortlab.sources.store import shared_root
+    from cohortlab.sources.store import settle
 
-    shared_root(cohort.sparkSession)
-    cohort = cohort.checkpoint(eager=True)
+    cohort = settle(cohort)
     pairs = (
         cohort.where(F.col(KEY).isNotNull() & F.col(anchor).isNotNull())
         .select(KEY, calendar_date(anchor).alias(ANCHOR_DAY))

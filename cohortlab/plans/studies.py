@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.operators import cohorts, outcomes, windows
+from cohortlab.sources.store import settle
 from cohortlab.sources.tables import StudyInputs
 
 
@@ -32,14 +33,6 @@ class Population:
     rollup: DataFrame
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """``df`` computed once and checkpointed under the session's shared folder, with its lineage cut."""
-    from cohortlab.sources.store import shared_root
-
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def build_population(inputs: StudyInputs, cfg: StudyConfig = DEFAULT_CONFIG, settled: bool = False) -> Population:
     """The stage tables of one run, lazy; ``settled`` checkpoints each stage and builds the next from it.
 
