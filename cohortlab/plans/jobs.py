@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.operators import checks, cohorts, facts, models, outcomes, stats, summaries, windows
 from cohortlab.plans import studies
+from cohortlab.sources.store import settle
 from cohortlab.sources.tables import StudyInputs, load_inputs
 
 COHORT_TABLES = ("audit_log", "credit_cases", "prior_test_cases", "case_actions")
@@ -277,10 +278,16 @@ def stage_reconciliation(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 # -- analysis of the studies ---------------------------------------------------------------------
 def _both_studies(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
     i = _inputs(spark, data_dir)
-    rollup = studies.settle(studies.build_population(i, cfg).rollup)
+    rollup = settle(studies.build_population(i, cfg).rollup)
     return studies.case_study(i, cfg, rollup), studies.request_study(i, cfg, rollup)
 
 
+def _settled_studies(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
+    """Both studies stored once, for jobs that read them several times (actions before the result, model fits)."""
+    cs, rs = _both_studies(spark, data_dir, cfg)
+    return settle(cs), settle(rs)
+
+
 def _case_study_only(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> DataFrame:
     return studies.case_study(_inputs(spark, data_dir), cfg)
 
@@ -370,13 +377,13 @@ def stratified_cohort_sample(
 
 
 def matched_control_pairs(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return stats.matched_control_pairs(_case_study_only(spark, data_dir, cfg))
+    return stats.matched_control_pairs(settle(_case_study_only(spark, data_dir, cfg)))
 
 
 def bootstrap_effect_intervals(
     spark: SparkSession, data_dir: str, seed: int = 20240630, cfg: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    cs, rs = _both_studies(spark, data_dir, cfg)
+    cs, rs = _settled_studies(spark, data_dir, cfg)
     effects = summaries.diff_in_diff_effects(cs, rs, cfg)
     return stats.bootstrap_effect_intervals(effects, cs, rs, 1000, seed, cfg)
 
@@ -384,21 +391,21 @@ def bootstrap_effect_intervals(
 def permutation_effect_test(
     spark: SparkSession, data_dir: str, seed: int = 8675309, cfg: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    cs, rs = _both_studies(spark, data_dir, cfg)
+    cs, rs = _settled_studies(spark, data_dir, cfg)
     effects = summaries.diff_in_diff_effects(cs, rs, cfg)
     return stats.permutation_effect_test(effects, cs, rs, 1000, seed, 256, cfg)
 
 
 def response_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return models.response_model(_request_study_only(spark, data_dir, cfg), cfg=cfg)
+    return models.response_model(settle(_request_study_only(spark, data_dir, cfg)), cfg=cfg)
 
 
 def propensity_matched_controls(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return models.propensity_matched_controls(_case_study_only(spark, data_dir, cfg), cfg)
+    return models.propensity_matched_controls(settle(_case_study_only(spark, data_dir, cfg)), cfg)
 
 
 def loss_uplift_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return models.loss_uplift_model(_case_study_only(spark, data_dir, cfg), cfg=cfg)
+    return models.loss_uplift_model(settle(_case_study_only(spark, data_dir, cfg)), cfg=cfg)
 
 
 # -- jobs that store tables ----------------------------------------------------------------------
