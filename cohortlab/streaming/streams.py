@@ -191,15 +191,36 @@ def stream_case_actions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- the test arm ------------------------------------------------------------------------
+def tagged_arm(state: DataFrame, credit_cases: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The test arm derived from the per-case audit state (tag seen, exclusion seen, first seller-naming date).
+
+    A case is in the arm when it is tagged, never excluded and dated; an
+    excluded row with a NULL case id empties the arm, as ``NOT IN`` does
+    (a scalar subquery inside the plan).
+    """
+    null_excluded = state.where(F.col("case_id").isNull() & (F.col("excluded") == 1)).select(F.count(F.lit(1))).scalar()
+    kept = state.where(
+        F.col("case_id").isNotNull()
+        & (F.col("tagged") == 1)
+        & (F.coalesce("excluded", F.lit(0)) == 0)
+        & F.col("case_date").isNotNull()
+        & (null_excluded == 0)
+    )
+    flagged = cohorts.membership_flag(kept, cohorts.rule_flagged_case_ids(credit_cases, cfg), "case_id", "rule_flagged")
+    return flagged.select("case_id", F.lit("test").alias("case_type"), "rule_flagged", "case_date")
+
+
 def stream_tagged_cohort(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keeps the test arm current as audit events arrive.
 
     Per case (NULL case ids included, as their own group) the stream keeps
     whether the tag was seen, whether the excluded origin was seen and the
-    first seller-naming date.  After each batch the arm is re-derived from
-    that per-case state, so a case enters when its tag arrives and leaves
-    when an exclusion arrives; an excluded row with a NULL case id empties
-    the arm, as ``NOT IN`` does.
+    first seller-naming date; each micro-batch commits only the cases it
+    changed.  The arm is a function of that state (``tagged_arm``), so a case
+    enters when its tag arrives and leaves when an exclusion arrives.  It is
+    stored once the stream has caught up, which costs one pass over the state
+    per run rather than per batch; any reader can also derive it from the
+    state at any time.
     """
     from cohortlab.sources.tables import read_input
 
@@ -220,20 +241,10 @@ def stream_tagged_cohort(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 
     def merge(batch: DataFrame, _: int) -> None:
         merge_changes(store, "audit_case_state", batch, pick)
-        state = current_rows(store, "audit_case_state", pick)
-        null_excluded = state.where(F.col("case_id").isNull() & (F.col("excluded") == 1)).select(F.count(F.lit(1))).scalar()
-        kept = state.where(
-            F.col("case_id").isNotNull()
-            & (F.col("tagged") == 1)
-            & (F.coalesce("excluded", F.lit(0)) == 0)
-            & F.col("case_date").isNotNull()
-            & (null_excluded == 0)
-        )
-        flagged = cohorts.membership_flag(kept, cohorts.rule_flagged_case_ids(credit_cases, cfg), "case_id", "rule_flagged")
-        store.write(flagged.select("case_id", F.lit("test").alias("case_type"), "rule_flagged", "case_date"), "tagged_cohort")
 
     run_until_caught_up(per_case, home, merge)
-    return store.read("tagged_cohort")
+    state = current_rows(store, "audit_case_state", pick)
+    return store.write(tagged_arm(state, credit_cases, cfg), "tagged_cohort")
 
 
 # -- window sums -----------------------------------------------------------------------------

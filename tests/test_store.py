@@ -75,3 +75,12 @@ def test_streams_over_several_batches_equal_the_batch_jobs(spark, odd, scratch):
     _same_rows(streams.stream_daily_volume(spark, scratch), jobs.seller_daily_volume(spark, odd))
     _same_rows(streams.stream_daily_chargebacks(spark, scratch), jobs.daily_chargebacks(spark, odd))
     _same_rows(streams.stream_case_actions_upsert(spark, scratch), jobs.case_actions_current(spark, odd))
+
+
+def test_test_arm_stream_over_several_batches_equals_the_batch_job(spark, odd, scratch):
+    from cohortlab.plans import jobs
+    from cohortlab.streaming import streams
+
+    _split_copy(spark, odd, scratch, "audit_log")
+    _split_copy(spark, odd, scratch, "credit_cases", files=1)
+    _same_rows(streams.stream_tagged_cohort(spark, scratch), jobs.tagged_cohort(spark, odd))
