@@ -219,8 +219,10 @@ def anchor_band_rows(
     seller is in; the cohort side is broadcast only when its row count is
     within the broadcast limit.
     """
-    cohort, _, small, _ = plan_anchors(cohort, anchor, cfg)
+    cohort, _, _, _ = plan_anchors(cohort, anchor, cfg)
     left = cohort.where(F.col(KEY).isNotNull()).select(KEY, "case_type", anchor, calendar_date(anchor).alias(ANCHOR_DAY))
+    # The broadcast side is the cohort rows themselves, so their own count is checked.
+    small = left.count() <= cfg.broadcast_anchor_rows
     side = F.broadcast(left) if small else left
     pay = payments.where(F.col(KEY).isNotNull())
     offset = F.datediff(pay["payment_date"], side[ANCHOR_DAY])

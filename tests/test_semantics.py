@@ -223,3 +223,24 @@ def test_response_after_action_needs_a_strictly_later_response(spark):
     ]
     got = [r["ssp_completion_after_action"] for r in outcomes.case_action_flags(table(spark, "case_actions", rows)).orderBy("case_id").collect()]
     assert got == [1, 1, 0, 0]
+
+
+def test_anchor_band_rows_paths_agree(spark):
+    anchor = ts("2023-03-10 15:00:00")
+    pays = [
+        {"user_token": u, "payment_date": day("2023-03-10") + dt.timedelta(days=o), "unit_token": "U", "gpv_cents": 3}
+        for o in BOUNDARY_OFFSETS
+        for u in ("S1", "S2")
+    ] * 2
+    # S1 is in both arms, so its payment rows appear once per arm.
+    cohort = spark.createDataFrame(
+        [("S1", "test", anchor), ("S1", "control", anchor), ("S2", "control", anchor), (None, "test", anchor)],
+        "user_token string, case_type string, anchor_at timestamp_ntz",
+    )
+    pay = table(spark, "daily_payments", pays)
+    small = windows.anchor_band_rows(cohort, pay, "anchor_at", -180, 181, StudyConfig(broadcast_anchor_rows=10**9))
+    large = windows.anchor_band_rows(cohort, pay, "anchor_at", -180, 181, StudyConfig(broadcast_anchor_rows=0))
+    rows = sorted(map(tuple, small.collect()), key=str)
+    assert rows == sorted(map(tuple, large.collect()), key=str)
+    in_band = [o for o in BOUNDARY_OFFSETS if -180 <= o <= 181]
+    assert len(rows) == 2 * len(in_band) * 3
