@@ -84,3 +84,12 @@ def test_test_arm_stream_over_several_batches_equals_the_batch_job(spark, odd, s
     _split_copy(spark, odd, scratch, "audit_log")
     _split_copy(spark, odd, scratch, "credit_cases", files=1)
     _same_rows(streams.stream_tagged_cohort(spark, scratch), jobs.tagged_cohort(spark, odd))
+
+
+def test_work_folder_is_the_sessions_checkpoint_folder(spark):
+    from cohortlab.sources.store import shared_root
+
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = shared_root(spark)
+    assert root == (conf_dir or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    assert shared_root(spark) == root
