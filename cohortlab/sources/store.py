@@ -51,9 +51,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """``df`` computed once and checkpointed under the session's shared folder, with its lineage cut."""
+    """``df`` computed once, written as Parquet under the shared folder and read back, so later reads load only their columns."""
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_root(df.sparkSession)}/cohortlab-work/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class TableStore:
