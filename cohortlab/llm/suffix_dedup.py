@@ -71,7 +71,8 @@ def fragments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         inside = at + LENGTH <= starts[text + 1]
         anchor = (chosen[at] & np.uint64((1 << 28) - 1)).astype(np.int64)
         place = (at - starts[text]) << 12 | (anchor - at) << 6 | count
-        yield tuple(x[inside] for x in (np.array(long_enough[first:last])[text], place, grams[anchor].view(np.int64), content.view(np.int64)))
+        # zero bytes cost next to nothing in a compressed shuffle; anchors that meet by chance are told apart by their texts
+        yield tuple(x[inside] for x in (np.array(long_enough[first:last])[text], place, (grams[anchor] >> np.uint64(16)).view(np.int64), (content >> np.uint64(6)).view(np.int64)))
 
 
 def suffix_order(texts: list[bytes]) -> tuple[list[int], list[int]]:
@@ -165,17 +166,20 @@ def repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["row", "start"], dtype=np.int64).assign(count=1)
 
 
-def _in_groups(batches: Iterator[pd.DataFrame], enough: int = 4000) -> Iterator[pd.DataFrame]:
+def _in_groups(batches: Iterator[pd.DataFrame], enough: int = 300) -> Iterator[pd.DataFrame]:
     """Runs of whole anchor groups, of about ``enough`` fragments, from batches sorted by anchor."""
     held: list[pd.DataFrame] = []
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= enough:
-            rows = pd.concat(held)
-            cut = int(np.searchsorted(rows.anchor.to_numpy(), rows.anchor.iloc[-1]))  # the last group may go on
-            if cut:
-                yield rows.iloc[:cut]
-            held = [rows.iloc[cut:]]
+        rows = pd.concat([*held, batch])
+        anchors = rows.anchor.to_numpy()
+        groups, first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]), 0
+        for start in groups[1:]:
+            if start - first >= enough:
+                yield rows.iloc[first:start]
+                first = start
+        if first < groups[-1]:
+            yield rows.iloc[first : groups[-1]]
+        held = [rows.iloc[groups[-1] :]]  # the last group may go on
     if held:
         yield pd.concat(held)
 
