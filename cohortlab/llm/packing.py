@@ -11,10 +11,12 @@ best packing migrates to the next island.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 from random import Random
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -23,46 +25,67 @@ from pyspark.sql import functions as F
 
 from cohortlab.sources.store import settle
 
-_UNEVEN_SPACE = re.compile(r" \s| $")
+_UNEVEN_SPACE = re.compile(r"[ \n](?:\s|\Z)")
 _ENCODERS: dict[str, ChunkEncoder] = {}
 
 
+def _ranked(definition: str):
+    """The same byte-level BPE as a rank table, which encodes short strings several times faster; None if its ids don't follow the merges."""
+    import tiktoken
+
+    model = json.loads(definition)["model"]
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary
+    letters = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)).difference(plain)))}
+    merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if [model["vocab"].get(m) for m in merges] != list(range(256, 256 + len(merges))):
+        return None
+    ranks = {bytes(map(letters.__getitem__, token)): rank for token, rank in model["vocab"].items() if rank < 256 + len(merges)}
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    return tiktoken.Encoding("byte-level", pat_str=words, mergeable_ranks=ranks, special_tokens={})
+
+
 class ChunkEncoder:
     """Token ids of texts, as little-endian 32-bit bytes.
 
-    A byte-level BPE never joins what stands before a single space with what
-    follows, so texts are cut there and each distinct chunk is encoded once.
-    Texts with other white space next to a space are encoded whole.
+    A byte-level BPE never joins what stands before a single space or line
+    break with what follows, so texts are cut there and each distinct chunk is
+    encoded once.  Texts with further white space at such a place are encoded
+    whole.  Beyond ``remember`` chunks it starts afresh.
     """
 
-    def __init__(self, definition: str, remember: int = 500_000):
+    def __init__(self, definition: str, remember: int = 700_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.ranked = _ranked(definition)
         self.known: dict[str, bytes] = {}
         self.remember = remember
 
     def _fresh(self, texts: list[str]) -> list[bytes]:
+        if self.ranked:
+            return [pack(f"<{len(ids)}I", *ids) for ids in map(self.ranked.encode_ordinary, texts)]
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        if _UNEVEN_SPACE.search(text):
-            return self._fresh([text])[0]
-        first, *rest = text.split(" ")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        # a chunk keeps the line break before it, and stands for itself with the space otherwise
+        chunks = [None if _UNEVEN_SPACE.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
+        starts = self._fresh([t if own is None else own[0] for t, own in zip(texts, chunks)])
         if len(self.known) > self.remember:
-            self.known.clear()
-        if new := list({x for x in rest if x not in self.known}):
-            self.known.update(zip(new, self._fresh([" " + x for x in new])))
-        return b"".join([self._fresh([first])[0] if first else b"", *map(self.known.__getitem__, rest)])
+            self.known = {}
+        ids = [list(map(self.known.get, own[1:])) if own else [] for own in chunks]
+        new = list(set().union(*(set(own[1:]).difference(self.known) for own, got in zip(chunks, ids) if None in got)))
+        self.known.update(zip(new, self._fresh([c if c[:1] == "\n" else " " + c for c in new])))
+        return [start + b"".join(map(self.known.__getitem__, own[1:]) if None in got else got) for start, own, got in zip(starts, chunks, ids)]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", capacity: int = 2048, end: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", capacity: int = 2048, end: int = 0, rows: int = 200) -> DataFrame:
     """Pieces of every document: key, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit).
 
     A document is its text's ids (null: none) and the ``end`` id.  If it is
-    longer than ``capacity``, all pieces but the first are full.
+    longer than ``capacity``, all pieces but the first are full.  Texts are
+    encoded in runs of ``rows``, which changes no result.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -72,18 +95,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         encoder = _ENCODERS.setdefault(name, None) or ChunkEncoder(shared.value)
         _ENCODERS[name] = encoder
         for batch in batches:
-            out, held = [], 0
-            for one, words in zip(batch.key, batch.text):
-                ids = (encoder.encode(words) if words else b"") + int(end).to_bytes(4, "little")
-                first = (len(ids) // 4 - 1) % capacity + 1
-                for piece, stop in enumerate(range(first, len(ids) // 4 + 1, capacity)):
-                    start = max(0, stop - capacity) if piece else 0
-                    out.append((one, piece, start, stop - start, ids[4 * start : 4 * stop]))
-                held += len(ids)
-                if held > 1 << 24:
-                    yield pd.DataFrame(out, columns=["key", "piece", "start", "length", "ids"]).astype({"key": object})
-                    out, held = [], 0
-            yield pd.DataFrame(out, columns=["key", "piece", "start", "length", "ids"]).astype({"key": object})
+            for at in range(0, len(batch), rows):
+                out, part = [], batch.iloc[at : at + rows]
+                for one, ids in zip(part.key, encoder.encode([t or "" for t in part.text])):
+                    ids += int(end).to_bytes(4, "little")
+                    first = (len(ids) // 4 - 1) % capacity + 1
+                    for piece, stop in enumerate(range(first, len(ids) // 4 + 1, capacity)):
+                        start = stop - capacity if piece else 0
+                        out.append((one, piece, start, stop - start, ids[4 * start : 4 * stop]))
+                yield pd.DataFrame(out, columns=["key", "piece", "start", "length", "ids"]).astype({"key": object})
 
     kind = docs.select(F.col(key)).schema[0].dataType.simpleString()
     pieces = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(cut, f"key {kind}, piece int, start long, length long, ids binary")
