@@ -38,8 +38,8 @@ def _money_features(df: DataFrame, cfg: StudyConfig) -> tuple[DataFrame, list[st
 def response_model(request_study: DataFrame, seed: int = 17, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Probability of a response within 30 days, from request type, arm, rule flag and pre-request money.
 
-    Logistic regression trained on the non-holdout fifth of sellers; every
-    row is scored.
+    Logistic regression trained on the four fifths of sellers that are not
+    held out; every row is scored.
     """
     label = f"ssp_completion_{max(cfg.response_thresholds)}d"
     rows = request_study.where(F.col("user_token").isNotNull())

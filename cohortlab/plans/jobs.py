@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.operators import checks, cohorts, facts, models, outcomes, stats, summaries, windows
 from cohortlab.plans import studies
-from cohortlab.sources.store import settle
+from cohortlab.sources.store import TableStore, input_tag, settle
 from cohortlab.sources.tables import StudyInputs, load_inputs
 
 COHORT_TABLES = ("audit_log", "credit_cases", "prior_test_cases", "case_actions")
@@ -76,8 +76,6 @@ def control_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cohortlab.sources.store import TableStore
-
     audit = _inputs(spark, data_dir, "audit_log").audit_log
     return TableStore(spark).write(audit.dropDuplicates(["audit_id"]), "distinct_audit_rows")
 
@@ -134,10 +132,12 @@ def case_action_seller_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_actions_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cohortlab.sources.store import TableStore
-
-    current = outcomes.latest_per_case(_inputs(spark, data_dir, "case_actions").case_actions)
-    return TableStore(spark).write(current, "case_actions_current")
+    """Merges the folder's case actions into its stored current table; of each case the newest load stays."""
+    store, name = TableStore(spark), f"case_actions_current-{input_tag(data_dir)}"
+    rows = _inputs(spark, data_dir, "case_actions").case_actions
+    if store.exists(name):
+        rows = rows.unionByName(store.read(name))
+    return store.write(outcomes.latest_per_case(rows), name)
 
 
 # -- fact views -----------------------------------------------------------------------------
@@ -183,8 +183,6 @@ def duplicate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles repeats in each fact table and stores each table deduplicated, with its removed copies."""
     from functools import reduce
 
-    from cohortlab.sources.store import TableStore
-
     store = TableStore(spark)
     i = _inputs(spark, data_dir, "daily_payments", "chargebacks", "daily_profit")
     profiles = []
@@ -253,12 +251,24 @@ def event_study_panel(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     return windows.event_panel(flags, i.daily_payments, "case_created_at", -reach, reach + 1, cfg)
 
 
+def _stored_study(spark: SparkSession, data_dir: str, cfg: StudyConfig, name: str) -> DataFrame:
+    """Replaces the folder's stored study, and beside it the reconciliation counts of the stages it came from."""
+    i, store = _inputs(spark, data_dir), TableStore(spark)
+    pop = studies.build_population(i, cfg, settled=True)
+    stored = store.write(getattr(studies, name)(i, cfg, pop.rollup), f"{name}-{input_tag(data_dir)}")
+    stages = {"combined_cohort": pop.combined, "cohort_case_actions": pop.case_rows, "seller_rollup": pop.rollup, name: stored}
+    store.write(checks.stage_reconciliation(stages), f"{name}-stages-{input_tag(data_dir)}")
+    return stored
+
+
 def case_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return studies.case_study(_inputs(spark, data_dir), cfg)
+    """Outcome flags and money windows around each seller's case creation, stored and read back."""
+    return _stored_study(spark, data_dir, cfg, "case_study")
 
 
 def request_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return studies.request_study(_inputs(spark, data_dir), cfg)
+    """Response flags and money windows around each seller's first request, stored and read back."""
+    return _stored_study(spark, data_dir, cfg, "request_study")
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -308,12 +318,18 @@ def request_type_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return summaries.request_type_summary(request_outcome_flags(spark, data_dir, cfg))
 
 
+def _current_case_rows(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> DataFrame:
+    """The cohort's cases with the newest load of each case's actions, so a restated case counts once."""
+    i = _inputs(spark, data_dir, *COHORT_TABLES)
+    return cohorts.attach_case_actions(studies.build_population(i, cfg).combined, outcomes.latest_per_case(i.case_actions))
+
+
 def freeze_duration_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summaries.freeze_duration_summary(_population(spark, data_dir, cfg).case_rows)
+    return summaries.freeze_duration_summary(_current_case_rows(spark, data_dir, cfg))
 
 
 def reviewed_status_outcomes(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summaries.reviewed_status_outcomes(_population(spark, data_dir, cfg).case_rows, cfg)
+    return summaries.reviewed_status_outcomes(_current_case_rows(spark, data_dir, cfg), cfg)
 
 
 def repeat_case_rates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -411,8 +427,6 @@ def loss_uplift_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
 # -- jobs that store tables ----------------------------------------------------------------------
 def cohort_build(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stores the four case-level stage tables and the seller-by-arm roll-up; returns the stored roll-up."""
-    from cohortlab.sources.store import TableStore
-
     return studies.store_population(TableStore(spark), _inputs(spark, data_dir, *COHORT_TABLES), cfg).rollup
 
 
@@ -423,8 +437,6 @@ def study_refresh(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
     first, so a missing or mistyped input fails the run before anything is
     written.  Each table replaces its previous version atomically.
     """
-    from cohortlab.sources.store import TableStore
-
     store = TableStore(spark)
     i = _inputs(spark, data_dir)
     pop = studies.store_population(store, i, cfg)
@@ -442,7 +454,6 @@ def study_refresh(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, quarantine and repeat counts per input; quarantined rows are stored per table."""
-    from cohortlab.sources.store import TableStore
     from cohortlab.sources.tables import INPUT_SCHEMAS, read_input
 
     store = TableStore(spark)
@@ -459,8 +470,6 @@ def result_export(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
     from pyspark.sql import functions as F
 
-    from cohortlab.sources.store import TableStore
-
     store = TableStore(spark)
     cs, rs = _both_studies(spark, data_dir, cfg)
     parts = []

@@ -20,6 +20,7 @@ The root comes from the caller or, by default, from the session's
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -50,6 +51,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def input_tag(data_dir: str) -> str:
+    """A short name for an input folder, which keeps the stored tables of different folders apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def settle(df: DataFrame) -> DataFrame:
     """``df`` computed once, written as Parquet under the shared folder and read back, so later reads load only their columns."""
     shared_root(df.sparkSession)

@@ -26,7 +26,6 @@ cluster the RocksDB state store provider is the intended backend.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +34,11 @@ from pyspark.sql import functions as F
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.functions import calendar_date, cents_to_dollars
 from cohortlab.operators import cohorts, outcomes, windows
-from cohortlab.sources.store import TableStore, shared_root
+from cohortlab.sources.store import TableStore, input_tag, shared_root
 from cohortlab.sources.tables import INPUT_SCHEMAS, conform
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The table's files under ``data_dir`` as a stream with the declared schema, oldest files first.
 
     The table may be one file (``<table>.parquet``) or a folder of files of
@@ -55,8 +54,7 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
 
 def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
     """Checkpoint and sink folder of one job over one input folder, under the shared root."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/cohortlab-streams/{job}-{tag}"
+    return f"{shared_root(spark)}/cohortlab-streams/{job}-{input_tag(data_dir)}"
 
 
 COMPACT_EVERY = 16
