@@ -1,10 +1,9 @@
 """Resampling tests and matching on the study tables, as distributed Spark jobs.
 
-* Bootstrap intervals use the Poisson bootstrap: every seller gets an
-  independent Poisson(1) weight per resample, drawn from a hash of the seed,
-  the resample number and the seller's key.  Rows are expanded by the
-  resample number inside the map task and immediately partially aggregated,
-  so the shuffle carries one row per (arm, resample), never the expansion.
+* Every bootstrap resample draws as many sellers as the arm has, with
+  replacement.  The sellers lie in chunks of bounded size; a resample's draws
+  are first split among the chunks, then drawn within each, so the shuffle
+  after it carries one row per chunk and resample.
 * The permutation test keeps arm sizes exact without sorting a whole
   permutation in one task: each seller gets a hash-uniform key per
   permutation, the keys are histogrammed into buckets of about
@@ -18,8 +17,8 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from cohortlab.functions import DOLLARS
 from cohortlab.operators.summaries import CASE_ANCHOR, REQUEST_ANCHOR, _long_from_arm_row, metric_pairs
 
 _UNIT = float(1 << 30)
+ARMS = ("test", "control")
 
 
 def hash_uniform(seed: int, *cols: Column | str) -> Column:
@@ -36,18 +36,20 @@ def hash_uniform(seed: int, *cols: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)) / F.lit(_UNIT)
 
 
-def _poisson_cdf(kmax: int = 12) -> list[float]:
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(kmax):
-        total += term
-        out.append(total)
-        term /= k + 1
-    return out
-
+def draws_in_chunk(sizes: np.ndarray, chunk: int, resamples: int, seed: list[int]) -> np.ndarray:
+    """How many of an arm's draws, as many as it has sellers, fall into one chunk in each resample.
 
-def poisson1(u: Column) -> Column:
-    """A Poisson(1) draw from a uniform by inverting the CDF (exact to 1e-9 for 12 terms)."""
-    return sum((u >= F.lit(c)).cast("int") for c in _poisson_cdf())
+    The chunks are halved again and again and the draws split between the
+    halves.  Every split has its own seed, so all chunks see the same ones and
+    their draws add up to the arm's size.
+    """
+    low, high = 0, len(sizes)
+    drawn = np.full(resamples, sizes.sum())
+    while high - low > 1:
+        middle = (low + high) // 2
+        left = np.random.default_rng([*seed, low, high]).binomial(drawn, sizes[low:middle].sum() / sizes[low:high].sum())
+        low, high, drawn = (low, middle, left) if chunk < middle else (middle, high, drawn - left)
+    return drawn
 
 
 def _changes(df: DataFrame, cfg: StudyConfig) -> tuple[DataFrame, list[tuple[str, int, str]]]:
@@ -61,27 +63,39 @@ def _changes(df: DataFrame, cfg: StudyConfig) -> tuple[DataFrame, list[tuple[str
     return out, cols
 
 
-def bootstrap_effects(df: DataFrame, anchor: str, resamples: int, seed: int, cfg: StudyConfig) -> DataFrame:
-    """2.5th and 97.5th percentiles of the resampled effect per measure and horizon of one study."""
-    rows, cols = _changes(df, cfg)
-    r = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("r")
-    expanded = rows.select("user_token", "case_type", *[c for _, _, c in cols], r)
-    w = poisson1(hash_uniform(seed, "r", "user_token", "case_type"))
-    weighted = expanded.select("r", "case_type", w.alias("w"), *[c for _, _, c in cols])
-    is_test, is_control = F.col("case_type") == "test", F.col("case_type") == "control"
-    aggs = [F.sum(F.when(is_test, F.col("w"))).alias("nt"), F.sum(F.when(is_control, F.col("w"))).alias("nc")]
-    for _, _, c in cols:
-        aggs += [
-            F.sum(F.when(is_test, F.col("w") * F.col(c))).alias(f"t_{c}"),
-            F.sum(F.when(is_control, F.col("w") * F.col(c))).alias(f"c_{c}"),
-        ]
-    per_r = weighted.groupBy("r").agg(*aggs)
-    # A resample that draws no seller of one arm has no effect; its NULL is left out of the percentiles.
-    fields = [
-        (None, m, n, [F.try_divide(F.col(f"t_{c}"), F.col("nt")) - F.try_divide(F.col(f"c_{c}"), F.col("nc"))])
-        for m, n, c in cols
+def bootstrap_effects(
+    df: DataFrame, anchor: str, resamples: int, seed: int, cfg: StudyConfig, chunk_rows: int = 20_000
+) -> DataFrame:
+    """2.5th and 97.5th percentiles of the resampled effect per measure and horizon of one study.
+
+    Only the number of sellers per arm and chunk reaches the driver.
+    """
+    rows, cols = _changes(df.where(F.col("case_type").isin(*ARMS)), cfg)
+    names = [c for _, _, c in cols]
+    chunks = rows.count() // chunk_rows + 1
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("user_token"), F.lit(chunks)))
+    sizes = {arm: np.zeros(chunks, np.int64) for arm in ARMS}
+    for row in rows.groupBy("case_type", "chunk").agg(F.count("*").alias("sellers")).collect():
+        sizes[row.case_type][row.chunk] = row.sellers
+
+    def resample(key: tuple, sellers: pd.DataFrame) -> pd.DataFrame:
+        arm, chunk = key
+        changes = sellers.sort_values("user_token")[names].fillna(0.0).to_numpy()
+        own = [seed, ARMS.index(arm)]
+        drawn, rng = draws_in_chunk(sizes[arm], chunk, resamples, own), np.random.default_rng([*own, chunk])
+        share = np.full(len(changes), 1 / len(changes))
+        sums = [rng.multinomial(drawn[at : at + 50], share) @ changes for at in range(0, resamples, 50)]
+        return pd.DataFrame(np.concatenate(sums), columns=names).assign(r=np.arange(resamples), case_type=arm)
+
+    schema = ", ".join(f"{c} double" for c in names) + ", r long, case_type string"
+    drawn = rows.groupBy("case_type", "chunk").applyInPandas(resample, schema)
+    means = [
+        F.try_divide(F.sum(F.when(F.col("case_type") == arm, F.col(c))), F.lit(int(sizes[arm].sum()))).alias(f"{arm}_{c}")
+        for arm in ARMS
+        for c in names
     ]
-    long = _long_from_arm_row(per_r, fields, ["eff"])
+    fields = [(None, m, n, [F.col(f"test_{c}") - F.col(f"control_{c}")]) for m, n, c in cols]
+    long = _long_from_arm_row(drawn.groupBy("r").agg(*means), fields, ["eff"])
     return long.groupBy("measure", "horizon").agg(
         F.percentile("eff", F.array(F.lit(0.025), F.lit(0.975))).alias("q"),
     ).select(F.lit(anchor).alias("anchor"), "measure", "horizon", F.col("q")[0].alias("lower_95"), F.col("q")[1].alias("upper_95"))
@@ -95,11 +109,7 @@ def bootstrap_effect_intervals(
     seed: int = 20240630,
     cfg: StudyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Poisson-bootstrap 95% intervals for every difference-in-differences effect with both arms present.
-
-    Resamples in which an arm draws total weight 0 are left out of the
-    percentiles (with one seller in an arm that happens in about 37% of them).
-    """
+    """Bootstrap 95% intervals for every difference-in-differences effect with both arms present."""
     intervals = bootstrap_effects(case_study, CASE_ANCHOR, resamples, seed, cfg).unionByName(
         bootstrap_effects(request_study, REQUEST_ANCHOR, resamples, seed, cfg)
     )
@@ -112,14 +122,20 @@ def bootstrap_effect_intervals(
 def permutation_effects(
     df: DataFrame, anchor: str, permutations: int, seed: int, bucket_size: int, cfg: StudyConfig
 ) -> DataFrame:
-    """Per permutation, measure and horizon: the effect with arm labels reassigned at random, sizes kept."""
+    """Per permutation, measure and horizon: the effect with arm labels reassigned at random, sizes kept.
+
+    ``as_large`` tells whether it is at least as far from zero as the real
+    effect.  Sums are kept in whole cents, so ties count at any amount.
+    """
     rows, cols = _changes(df, cfg)
     names = [c for _, _, c in cols]
-    # One small action: arm sizes and the per-measure totals over all sellers.
+    rows = rows.select("user_token", "case_type", *[F.round(F.col(c) * 100).cast("long").alias(c) for c in names])
+    # One small action: arm sizes and the per-measure totals over all sellers and the test arm.
     sizes = rows.agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("case_type") == "test", 1)).alias("_nt"),
         *[F.sum(c).alias(c) for c in names],
+        *[F.sum(F.when(F.col("case_type") == "test", F.col(c))).alias(f"test_{c}") for c in names],
     ).first()
     n_all, n_test = sizes["_n"], sizes["_nt"]
     if n_test == 0 or n_test == n_all:
@@ -136,7 +152,7 @@ def permutation_effects(
     cum = hist.select(
         "p", "b", "k",
         F.coalesce(F.sum("k").over(before), F.lit(0)).alias("k_before"),
-        *[F.coalesce(F.sum(c).over(before), F.lit(0.0)).alias(c) for c in names],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in names],
     )
     edge = cum.where((F.col("k_before") < n_test) & (F.col("k_before") + F.col("k") >= n_test)).select(
         "p", "b", (F.lit(n_test) - F.col("k_before")).alias("need"), *[F.col(c).alias(f"full_{c}") for c in names]
@@ -154,11 +170,14 @@ def permutation_effects(
     n_ctrl = n_all - n_test
     fields = []
     for m, n, c in cols:
-        s_t = F.col(f"full_{c}") + F.coalesce(F.col(f"part_{c}"), F.lit(0.0))
-        total = F.lit(float(sizes[c] or 0.0))
-        fields.append((None, m, n, [s_t / n_test - (total - s_t) / n_ctrl]))
-    long = _long_from_arm_row(sums, fields, ["perm_effect"])
-    return long.select(F.lit(anchor).alias("anchor"), "p", "measure", "horizon", "perm_effect")
+        s_t = F.col(f"full_{c}") + F.coalesce(F.col(f"part_{c}"), F.lit(0))
+        total, real = sizes[c] or 0, sizes[f"test_{c}"] or 0
+        # The effect grows with the test arm's sum and is zero where that sum is the arm's share of the total.
+        gap = abs(real * n_all - total * n_test)
+        as_large = (s_t >= -((-total * n_test - gap) // n_all)) | (s_t <= (total * n_test - gap) // n_all)
+        fields.append((None, m, n, [(s_t / n_test - (F.lit(total) - s_t) / n_ctrl) / 100, as_large]))
+    long = _long_from_arm_row(sums, fields, ["perm_effect", "as_large"])
+    return long.select(F.lit(anchor).alias("anchor"), "p", "measure", "horizon", "perm_effect", "as_large")
 
 
 def permutation_effect_test(
@@ -183,11 +202,10 @@ def permutation_effect_test(
             F.lit(permutations).alias("permutations"),
         ).limit(0)
     perms = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    tol = 1e-9
     hits = (
         kept.join(perms, ["anchor", "measure", "horizon"], "inner")
         .groupBy("anchor", "measure", "horizon", "effect")
-        .agg(F.count(F.when(F.abs("perm_effect") >= F.abs("effect") - tol, 1)).alias("hits"))
+        .agg(F.count_if("as_large").alias("hits"))
     )
     return hits.select(
         "anchor", "measure", "horizon", "effect",

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -187,6 +188,44 @@ def test_permutation_p_values_are_valid(spark, sf01):
     assert ((got["p_value"] >= 1 / 1001) & (got["p_value"] <= 1.0)).all()
 
 
+def _small_study(spark, changes):
+    """A study of (arm, change in dollars) rows with the same change in every measure."""
+    pairs = summaries.metric_pairs(DEFAULT_CONFIG)
+    rows = spark.createDataFrame([(f"s{i}", arm, change) for i, (arm, change) in enumerate(changes)], "user_token string, case_type string, change double")
+    sums = [c for _, _, pre, post in pairs for c in (F.lit(0).cast("decimal(38,2)").alias(pre), F.col("change").cast("decimal(38,2)").alias(post))]
+    return rows.select("user_token", "case_type", *sums)
+
+
+def test_bootstrap_of_a_one_seller_arm_keeps_every_resample(spark):
+    study = _small_study(spark, [("test", 10.0), ("control", 0.0), ("control", 4.0)])
+    got = stats.bootstrap_effects(study, "case_created", 1000, 1, DEFAULT_CONFIG).toPandas()
+    assert (got["lower_95"] == 6.0).all() and (got["upper_95"] == 10.0).all()  # the control mean is 0, 2 or 4
+
+
+def test_bootstrap_spread_is_the_same_in_one_chunk_and_in_many(spark):
+    study = _small_study(spark, [(("test", "control")[i % 2], float(i % 20)) for i in range(400)])
+    for rows in (20_000, 30):
+        got = stats.bootstrap_effects(study, "case_created", 1000, 1, DEFAULT_CONFIG, rows).toPandas()
+        width = got["upper_95"] - got["lower_95"]
+        assert (abs(width / (2 * 1.96 * (2 * 33 / 200) ** 0.5) - 1) < 0.15).all()  # both arms have variance 33
+
+
+def test_draws_of_all_chunks_add_up_to_the_arm():
+    sizes = np.array([5, 0, 7, 1, 30])
+    drawn = sum(stats.draws_in_chunk(sizes, k, 200, [3, 0]) for k in (0, 2, 3, 4))
+    assert (drawn == 43).all()
+
+
+def test_permutation_counts_ties_at_large_amounts(spark):
+    changes = [1e8 + 0.1, 1e8 + 0.2, 1e8 + 0.3, 1e8 + 0.4, 1e8 + 0.5]
+    study = _small_study(spark, list(zip(["test", "control", "control", "test", "control"], changes)))
+    got = stats.permutation_effects(study, "case_created", 2000, 5, 2, DEFAULT_CONFIG).groupBy("measure", "horizon").agg(F.avg(F.col("as_large").cast("int")).alias("share")).toPandas()
+    cents = [10, 20, 30, 40, 50]
+    far = [abs(5 * (a + b) - 2 * sum(cents)) for i, a in enumerate(cents) for b in cents[i + 1 :]]
+    exact = sum(x >= abs(5 * (10 + 40) - 2 * sum(cents)) for x in far) / len(far)
+    assert (abs(got["share"] - exact) < 0.04).all()
+
+
 # -- nearest-neighbour matching ----------------------------------------------------------------------
 def test_nearest_match_equals_all_pairs_search(spark):
     import random
