@@ -181,8 +181,11 @@ def control_candidates(credit_cases: DataFrame, cfg: StudyConfig = DEFAULT_CONFI
 
 
 def unexposed(cases: DataFrame, audit_log: DataFrame, prior_test_cases: DataFrame) -> DataFrame:
-    """Case rows whose seller is not exposed; a NULL seller is never exposed."""
-    return cases.join(_exposed_tokens(audit_log, prior_test_cases), "user_token", "left_anti")
+    """Case rows whose seller is not exposed; a NULL seller is never exposed.
+
+    The exposed sellers are made distinct first, so a busy seller's audit rows never meet in one task.
+    """
+    return cases.join(_exposed_tokens(audit_log, prior_test_cases).distinct(), "user_token", "left_anti")
 
 
 def first_control_per_seller(eligible: DataFrame) -> DataFrame:

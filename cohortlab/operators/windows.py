@@ -219,12 +219,15 @@ def anchor_band_rows(
     seller is in; the cohort side is broadcast only when its row count is
     within the broadcast limit.
     """
-    cohort, _, _, _ = plan_anchors(cohort, anchor, cfg)
+    cohort, _, _, bounds = plan_anchors(cohort, anchor, cfg)
     left = cohort.where(F.col(KEY).isNotNull()).select(KEY, "case_type", anchor, calendar_date(anchor).alias(ANCHOR_DAY))
     # The broadcast side is the cohort rows themselves, so their own count is checked.
     small = left.count() <= cfg.broadcast_anchor_rows
     side = F.broadcast(left) if small else left
     pay = payments.where(F.col(KEY).isNotNull())
+    if bounds[0] is not None:
+        first, last = F.lit(bounds[0]).cast("date"), F.lit(bounds[1]).cast("date")
+        pay = pay.where(F.col("payment_date").between(F.date_add(first, lo), F.date_add(last, hi)))
     offset = F.datediff(pay["payment_date"], side[ANCHOR_DAY])
     return pay.join(side, (pay[KEY] == side[KEY]) & offset.between(lo, hi), "inner").select(
         side[KEY].alias(KEY),

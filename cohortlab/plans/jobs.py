@@ -200,10 +200,11 @@ def pre_post_metrics(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFA
     return windows.pre_post_metrics(i.case_actions, i.daily_payments, cfg)
 
 
-def _case_feed_job(spark, data_dir, feed, cfg) -> DataFrame:
-    i = _inputs(spark, data_dir, *COHORT_TABLES, feed.name)
+def _case_feed_job(spark, data_dir, cfg, *feeds) -> DataFrame:
+    """The case study with the window sums of some fact tables only; the others are not read."""
+    i = _inputs(spark, data_dir, *COHORT_TABLES, *(feed.name for feed in feeds))
     flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)
-    return studies.case_windows(flags, i, (feed,), cfg)
+    return studies.case_windows(flags, i, feeds, cfg)
 
 
 def _request_feed_job(spark, data_dir, feed, cfg) -> DataFrame:
@@ -213,15 +214,15 @@ def _request_feed_job(spark, data_dir, feed, cfg) -> DataFrame:
 
 
 def case_volume_windows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _case_feed_job(spark, data_dir, windows.PAYMENTS, cfg)
+    return _case_feed_job(spark, data_dir, cfg, windows.PAYMENTS)
 
 
 def case_loss_windows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _case_feed_job(spark, data_dir, windows.CHARGEBACKS, cfg)
+    return _case_feed_job(spark, data_dir, cfg, windows.CHARGEBACKS)
 
 
 def case_profit_windows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _case_feed_job(spark, data_dir, windows.PROFIT, cfg)
+    return _case_feed_job(spark, data_dir, cfg, windows.PROFIT)
 
 
 def request_volume_windows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -371,11 +372,11 @@ def diff_in_diff_effects(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 
 
 def monthly_arm_rates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summaries.monthly_arm_rates(_case_study_only(spark, data_dir, cfg))
+    return summaries.monthly_arm_rates(_case_feed_job(spark, data_dir, cfg, windows.PAYMENTS))
 
 
 def top_loss_sellers(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summaries.top_loss_sellers(_case_study_only(spark, data_dir, cfg))
+    return summaries.top_loss_sellers(_case_feed_job(spark, data_dir, cfg, windows.PAYMENTS, windows.CHARGEBACKS))
 
 
 def cohort_arm_balance(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -383,17 +384,17 @@ def cohort_arm_balance(spark: SparkSession, data_dir: str, cfg: StudyConfig = DE
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summaries.approx_change_quantiles(_case_study_only(spark, data_dir, cfg))
+    return summaries.approx_change_quantiles(_case_feed_job(spark, data_dir, cfg, windows.PAYMENTS))
 
 
 def stratified_cohort_sample(
     spark: SparkSession, data_dir: str, seed: int = 42, cfg: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    return summaries.stratified_sample(_case_study_only(spark, data_dir, cfg), 0.1, seed)
+    return summaries.stratified_sample(case_outcome_flags(spark, data_dir, cfg), 0.1, seed)
 
 
 def matched_control_pairs(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return stats.matched_control_pairs(settle(_case_study_only(spark, data_dir, cfg)))
+    return stats.matched_control_pairs(settle(_case_feed_job(spark, data_dir, cfg, windows.PAYMENTS)))
 
 
 def bootstrap_effect_intervals(

@@ -49,6 +49,12 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def same_rows(left, right) -> bool:
+    """Whether two lists of rows are equal in any order, floats to a relative 1e-9."""
+    a, b = normalized(left), normalized(right)
+    return len(a) == len(b) and all(_close(x, y) for r, q in zip(a, b) for x, y in zip(r, q, strict=True))
+
+
 def diff(spark_df, data_dir: str, sql: str, limit: int = 5) -> list[str]:
     """Differences between a Spark result and the reference SQL, as readable lines (empty if equal).
 

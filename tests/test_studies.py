@@ -5,6 +5,8 @@ from decimal import Decimal
 import pytest
 
 from builders import action, day, inputs, ts
+from compare import same_rows
+from cohortlab.operators import summaries
 from cohortlab.plans import jobs
 from cohortlab.sources.store import TableStore, input_tag
 from cohortlab.sources.tables import INPUT_SCHEMAS
@@ -74,3 +76,21 @@ def test_an_older_load_never_replaces_a_newer_one(spark, study_dir):
     old = action(10, "S9", "2023-03-10 09:00:00", loaded_at="2023-01-01 00:00:00")
     _write(inputs(spark, case_actions=[old, action(30, "S3", "2023-05-01 00:00:00")]), study_dir, "case_actions")
     assert {r["case_id"]: r["user_token"] for r in jobs.case_actions_current(spark, study_dir).collect()} == {10: "S1", 20: "S2", 30: "S3"}
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        ("monthly_arm_rates", {"daily_payments"}),
+        ("approx_change_quantiles", {"daily_payments"}),
+        ("top_loss_sellers", {"daily_payments", "chargebacks"}),
+        ("stratified_cohort_sample", set()),
+    ],
+)
+def test_jobs_on_part_of_the_study_read_only_the_facts_they_use(spark, sf01, job, feeds):
+    got = getattr(jobs, job)(spark, sf01)
+    files = " ".join(got.inputFiles())
+    assert {name for name in ("daily_payments", "chargebacks", "daily_profit") if f"{name}.parquet" in files} == feeds
+    step = {"stratified_cohort_sample": summaries.stratified_sample}.get(job) or getattr(summaries, job)
+    whole = step(jobs.case_study(spark, sf01))
+    assert same_rows(got.collect(), whole.collect())
