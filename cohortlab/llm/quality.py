@@ -86,7 +86,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, label: str, key: str = "d
         slots = np.flatnonzero(seen.any(axis=0))
         yield pd.DataFrame({"slot": [-1, *slots], "n0": [docs_seen[0], *seen[0, slots]], "n1": [docs_seen[1], *seen[1, slots]]})
 
-    counts = texts.join(known, "key").select("text", "label").mapInPandas(count, "slot long, n0 long, n1 long").groupBy("slot").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
+    # The hash tables hold labels only, and texts are dealt but never sorted, whatever the number of labels.
+    counts = texts.join(known.hint("shuffle_hash"), "key").select("text", "label").mapInPandas(count, "slot long, n0 long, n1 long").groupBy("slot").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
     total = counts[counts.slot < 0]
     if total.empty or not (total.n0.item() and total.n1.item()):
         return None
