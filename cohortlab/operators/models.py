@@ -7,7 +7,7 @@ fixed hash of the seller, so it does not depend on partitioning or order.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
+from cohortlab.operators import windows
 from cohortlab.operators.stats import nearest_match
+from cohortlab.operators.reviews import final_reason
 from cohortlab.operators.summaries import CASE_ANCHOR, _long_from_arm_row, metric_pairs, pre_columns
 
 
@@ -132,7 +134,55 @@ def loss_uplift_model(case_study: DataFrame, horizon: int = 90, seed: int = 5, c
     return preds.select(
         "user_token",
         "case_type",
-        F.col("if_test").alias(f"predicted_loss_change_if_test"),
-        F.col("if_control").alias(f"predicted_loss_change_if_control"),
+        F.col("if_test").alias("predicted_loss_change_if_test"),
+        F.col("if_control").alias("predicted_loss_change_if_control"),
         (F.col("if_test") - F.col("if_control")).alias("uplift_dllr"),
     )
+
+
+# -- case triage --------------------------------------------------------------------------------
+# Chargebacks by the day on which they became known.
+DISPUTES = windows.FactFeed("chargebacks", "disputed_at", (windows.Measure("disputed", "chargeback_cents", "disputed_dllr"),), date_is_timestamp=True)
+
+
+def triage_cases(
+    credit_cases: DataFrame, case_outcomes: DataFrame, payments: DataFrame, chargebacks: DataFrame, seed: int = 29, cfg: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """One row per case with what was known before the day it was opened, its ``label`` and ``holdout``.
+
+    The numbers are the seller's disputed share of volume per horizon and the
+    volume itself, in logs.  The label is 1 for a case that ended as true risk,
+    0 for a false positive and NULL otherwise.  All cases of a seller are held
+    out, or none.
+    """
+    first = F.min(F.struct("created_at", "user_token")).alias("first")
+    cases = credit_cases.groupBy("case_id").agg(first).select("case_id", "first.*")
+    cases = cases.withColumn("eve", F.date_sub(F.to_date("created_at"), 1))
+    known = windows.pre_post_windows(cases, "eve", {windows.PAYMENTS: payments, DISPUTES: chargebacks}, cfg)
+
+    def dollars(days: int, suffix: str) -> Column:
+        return F.greatest(F.col(f"pre_{days}d_{suffix}").cast("double"), F.lit(0.0))
+
+    rates = [F.log((dollars(n, "disputed_dllr") + 1) / (dollars(n, "gpv_dllr") + 1000)).alias(f"dispute_rate_{n}d") for n in cfg.horizons]
+    label = F.when(F.col("close_reason") == "confirmed_risk", 1).when(F.col("close_reason") == "false_positive", 0)
+    return known.join(final_reason(case_outcomes), "case_id", "left").select(
+        "case_id", label.alias("label"), holdout_flag(seed).alias("holdout"), *rates, F.log1p(dollars(max(cfg.horizons), "gpv_dllr")).alias("volume")
+    )
+
+
+def fit_triage(cases: DataFrame) -> PipelineModel | None:
+    """A logistic model of true risk, fitted on the labelled cases that are not held out; None without any."""
+    known = cases.where("holdout = 0 and label is not null")
+    if known.isEmpty():
+        return None
+    stages = [
+        VectorAssembler(inputCols=[c for c in cases.columns if c not in ("case_id", "label", "holdout")], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", family="binomial", regParam=0.01, maxIter=100),
+    ]
+    return Pipeline(stages=stages).fit(known)
+
+
+def score_triage(cases: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Every case with its score, higher for likelier true risk; 0.5 without a model."""
+    scored = cases.withColumn("score", F.lit(0.5)) if model is None else model.transform(cases).withColumn("score", vector_to_array("probability")[1])
+    return scored.select("case_id", "label", "score", "holdout")

@@ -145,38 +145,47 @@ def seller_metric_changes(case_study: DataFrame, request_study: DataFrame, cfg:
     return one(case_study, CASE_ANCHOR).unionByName(one(request_study, REQUEST_ANCHOR))
 
 
+def arm_effects(study: DataFrame, *groups: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Test mean change minus control mean change per measure and horizon, for each of the ``groups`` of rows."""
+    is_test, is_control = F.col("case_type") == "test", F.col("case_type") == "control"
+    pairs = metric_pairs(cfg)
+    aggs = [F.count(F.when(is_test, 1)).alias("test_sellers"), F.count(F.when(is_control, 1)).alias("control_sellers")]
+    for m, n, pre, post in pairs:
+        change = (F.col(post) - F.col(pre)).cast("double")
+        aggs += [F.avg(F.when(is_test, change)).alias(f"t_{m}_{n}"), F.avg(F.when(is_control, change)).alias(f"c_{m}_{n}")]
+    fields = [(None, m, n, [F.col(f"t_{m}_{n}"), F.col(f"c_{m}_{n}")]) for m, n, _, _ in pairs]
+    long = _long_from_arm_row(_sellers(study).groupBy(*groups).agg(*aggs), fields, ["test_mean_change", "control_mean_change"])
+    effect = (F.col("test_mean_change") - F.col("control_mean_change")).alias("effect")
+    return long.select(*groups, "measure", "horizon", "test_sellers", "control_sellers", "test_mean_change", "control_mean_change", effect)
+
+
 def diff_in_diff_effects(case_study: DataFrame, request_study: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Test mean change minus control mean change per anchor, measure and horizon."""
-    pairs = metric_pairs(cfg)
+    cases, requests = (
+        arm_effects(df, cfg=cfg).select(F.lit(anchor).alias("anchor"), "*")
+        for df, anchor in ((case_study, CASE_ANCHOR), (request_study, REQUEST_ANCHOR))
+    )
+    return cases.unionByName(requests)
 
-    def one(df: DataFrame, anchor: str) -> DataFrame:
-        is_test = F.col("case_type") == "test"
-        is_control = F.col("case_type") == "control"
-        aggs = [
-            F.count(F.when(is_test, 1)).alias("test_sellers"),
-            F.count(F.when(is_control, 1)).alias("control_sellers"),
-        ]
-        for m, n, pre, post in pairs:
-            change = (F.col(post) - F.col(pre)).cast("double")
-            aggs += [
-                F.avg(F.when(is_test, change)).alias(f"t_{m}_{n}"),
-                F.avg(F.when(is_control, change)).alias(f"c_{m}_{n}"),
-            ]
-        wide = _sellers(df).agg(*aggs)
-        fields = [(None, m, n, [F.col(f"t_{m}_{n}"), F.col(f"c_{m}_{n}")]) for m, n, _, _ in pairs]
-        long = _long_from_arm_row(wide, fields, ["test_mean_change", "control_mean_change"])
-        return long.select(
-            F.lit(anchor).alias("anchor"),
-            "measure",
-            "horizon",
-            "test_sellers",
-            "control_sellers",
-            "test_mean_change",
-            "control_mean_change",
-            (F.col("test_mean_change") - F.col("control_mean_change")).alias("effect"),
-        )
 
-    return one(case_study, CASE_ANCHOR).unionByName(one(request_study, REQUEST_ANCHOR))
+def without_largest(study: DataFrame, value: str, share: float = 0.01) -> DataFrame:
+    """The study's sellers without the ``share`` of each arm (rounded down) that has the greatest ``value``.
+
+    Of equal values the smaller seller goes first.  Values are counted in
+    narrow ranges, which tells the range where the share ends, and only the
+    sellers of that range are put in order.
+    """
+    amount = F.col(value).cast("double")
+    ranged = _sellers(study).withColumn("_range", F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * 1000))
+    counts = ranged.groupBy("case_type", "_range").agg(F.count("*").alias("_n"))
+    arm = Window.partitionBy("case_type")
+    above = F.sum("_n").over(arm.orderBy(F.desc("_range"))) - F.col("_n")
+    ends = counts.select("case_type", "_range", (F.floor(F.sum("_n").over(arm) * share) - above).alias("_going"), "_n")
+    ranged = ranged.join(ends, ["case_type", "_range"])
+    rest = ranged.where("_going <= 0")
+    turn = F.row_number().over(Window.partitionBy("case_type", "_range").orderBy(F.desc(value), "user_token"))
+    split = ranged.where("_going > 0 and _going < _n").withColumn("_turn", turn).where("_turn > _going").drop("_turn")
+    return rest.unionByName(split).select(*study.columns)
 
 
 def cohort_arm_balance(case_study: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

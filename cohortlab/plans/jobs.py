@@ -8,13 +8,16 @@ what was written, read back.
 
 from __future__ import annotations
 
+import time
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
-from cohortlab.operators import checks, cohorts, facts, models, outcomes, stats, summaries, windows
+from cohortlab.operators import backtests, checks, cohorts, facts, models, outcomes, reviews, stats, summaries, windows
 from cohortlab.plans import studies
-from cohortlab.sources.store import TableStore, input_tag, settle
-from cohortlab.sources.tables import StudyInputs, load_inputs
+from cohortlab.sources.store import TableStore, input_tag, settle, shared_root
+from cohortlab.sources.tables import StudyInputs, load_inputs, read_input
 
 COHORT_TABLES = ("audit_log", "credit_cases", "prior_test_cases", "case_actions")
 
@@ -425,6 +428,63 @@ def loss_uplift_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     return models.loss_uplift_model(settle(_case_study_only(spark, data_dir, cfg)), cfg=cfg)
 
 
+def study_sensitivity(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The test-versus-control effects under other defensible choices of cohort, actions and facts."""
+    return studies.study_sensitivity(_inputs(spark, data_dir), cfg)
+
+
+# -- the review of cases ---------------------------------------------------------------------------
+def _cohort_and_actions(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
+    """The cases of both arms, and the newest action row of every case."""
+    i = _inputs(spark, data_dir, *COHORT_TABLES)
+    return studies.build_population(i, cfg).combined, outcomes.latest_per_case(i.case_actions)
+
+
+def casing_spike_days(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Days on which a rule opened far more cases than usual, candidates for the study's blackout dates."""
+    return reviews.casing_spike_days(_inputs(spark, data_dir, "credit_cases").credit_cases, cfg=cfg)
+
+
+def case_action_paths(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The order of requests, responses, freezes, reserves and closings in each arm, and how long it takes."""
+    return reviews.case_action_paths(*_cohort_and_actions(spark, data_dir, cfg))
+
+
+def request_deadline_report(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Responses measured against the due date that each seller was given."""
+    return reviews.request_deadline_report(*_cohort_and_actions(spark, data_dir, cfg), read_input(spark, data_dir, "request_deadlines"))
+
+
+def review_outcome_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """True risk against false positives per arm: cases acted on, and volume and losses around them."""
+    facts_of = _inputs(spark, data_dir, "daily_payments", "chargebacks")
+    cases = _cohort_and_actions(spark, data_dir, cfg)
+    return reviews.review_outcome_study(*cases, read_input(spark, data_dir, "case_outcomes"), facts_of.daily_payments, facts_of.chargebacks, cfg)
+
+
+def casing_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a rule on yearly volume and profit would have found the sellers that lost money afterwards."""
+    i = _inputs(spark, data_dir, "daily_payments", "daily_profit", "chargebacks", "credit_cases")
+    return backtests.casing_rule_backtest(i.daily_payments, i.daily_profit, i.chargebacks, i.credit_cases)
+
+
+def chargeback_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and final chargebacks of each payment month."""
+    return backtests.chargeback_forecast_backtest(_inputs(spark, data_dir, "chargebacks").chargebacks)
+
+
+def case_triage_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scores every case with a stored model of true risk, so that reviewers can leave likely false positives for last."""
+    i = _inputs(spark, data_dir, "credit_cases", "daily_payments", "chargebacks")
+    cases = settle(models.triage_cases(i.credit_cases, read_input(spark, data_dir, "case_outcomes"), i.daily_payments, i.chargebacks, cfg=cfg))
+    model = models.fit_triage(cases)
+    if model is not None:
+        path = f"{shared_root(spark)}/cohortlab-models/case_triage-{input_tag(data_dir)}/{time.time_ns()}"
+        model.save(path)
+        model = PipelineModel.load(path)
+    return models.score_triage(cases, model)
+
+
 # -- jobs that store tables ----------------------------------------------------------------------
 def cohort_build(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stores the four case-level stage tables and the seller-by-arm roll-up; returns the stored roll-up."""
@@ -455,7 +515,7 @@ def study_refresh(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, quarantine and repeat counts per input; quarantined rows are stored per table."""
-    from cohortlab.sources.tables import INPUT_SCHEMAS, read_input
+    from cohortlab.sources.tables import INPUT_SCHEMAS
 
     store = TableStore(spark)
     frames = {name: read_input(spark, data_dir, name) for name in INPUT_SCHEMAS}

@@ -12,12 +12,14 @@ join, instead of a chain of three joins that would repeat the upstream plan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
-from cohortlab.operators import cohorts, outcomes, windows
+from cohortlab.operators import cohorts, outcomes, summaries, windows
 from cohortlab.sources.store import settle
 from cohortlab.sources.tables import StudyInputs
 
@@ -82,6 +84,30 @@ def request_study(
     return request_windows(outcomes.request_outcome_flags(rollup, cfg), inputs, windows.ALL_FEEDS, cfg)
 
 
+def study_sensitivity(inputs: StudyInputs, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The case study's effects under six variants that each change one choice, to see which effects survive.
+
+    The four variants that only change the cohort share one pass over the fact tables.
+    """
+    tagged = cohorts.tagged_cohort(inputs.audit_log, inputs.credit_cases, cfg).select("case_id")
+    variants = {
+        "base": (inputs, cfg),
+        "no_blackout": (inputs, replace(cfg, blackout_dates=())),
+        "current_exposure": (replace(inputs, prior_test_cases=inputs.prior_test_cases.unionByName(tagged)), cfg),
+        "latest_actions": (replace(inputs, case_actions=outcomes.latest_per_case(inputs.case_actions)), cfg),
+    }
+    flags = settle(reduce(DataFrame.unionByName, [
+        outcomes.case_outcome_flags(build_population(i, c).rollup).withColumn("variant", F.lit(name)) for name, (i, c) in variants.items()
+    ]))
+    studies = settle(case_windows(flags, inputs, windows.ALL_FEEDS, cfg))
+    base = F.col("variant") == "base"
+    once = replace(inputs, **{feed.name: inputs.table(feed.name).distinct() for feed in windows.ALL_FEEDS})
+    distinct = case_windows(flags.where(base), once, windows.ALL_FEEDS, cfg).withColumn("variant", F.lit("distinct_facts"))
+    trimmed = summaries.without_largest(studies.where(base), "pre_180d_gpv_dllr").withColumn("variant", F.lit("without_largest"))
+    effects = summaries.arm_effects(studies.unionByName(distinct).unionByName(trimmed), "variant", cfg=cfg)
+    return effects.drop("test_mean_change", "control_mean_change")
+
+
 def store_population(store, inputs: StudyInputs, cfg: StudyConfig = DEFAULT_CONFIG) -> Population:
     """Builds the population stage by stage, storing each stage and reading the next one from it.
 

@@ -52,6 +52,12 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables about the review of cases; the studies themselves don't need them.
+REVIEW_SCHEMAS: dict[str, T.StructType] = {
+    "case_outcomes": _schema(("case_id", _L), ("close_reason", _S), ("decided_at", _TS)),
+    "request_deadlines": _schema(("ssp_token", _S), ("due_at", _TS), ("set_at", _TS)),
+}
+
 # Columns that link a row to the rest of the study; a NULL in any of them makes
 # the row unusable as a key.
 LINK_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -83,7 +89,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     Money columns may also arrive as integral decimals, which are cast to
     ``bigint`` cents.
     """
-    declared = INPUT_SCHEMAS[table]
+    declared = (INPUT_SCHEMAS | REVIEW_SCHEMAS)[table]
     actual = {f.name.lower(): f.dataType for f in df.schema.fields}
     cols = []
     for field in declared.fields:
