@@ -222,10 +222,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     })
     start, anchor_at, count = F.shiftright("place", 12), F.shiftright("place", 6).bitwiseAND(F.lit(63)), F.col("place").bitwiseAND(F.lit(63))
     again = F.col("key") > F.col("first")
-    marks = settle(found.where(again | F.col("differ")).select("row", F.when(~again, F.col("key")).alias("key"), start.cast("int").alias("start"), count.cast("int").alias("count"), F.when(~again, anchor_at).alias("anchor_at"), F.when(~again, F.col("anchor")).alias("anchor")))
+    marks = settle(found.where(again | F.col("differ")).select("row", start.cast("int").alias("start"), count.cast("int").alias("count"), F.when(~again, anchor_at).alias("anchor_at"), F.when(~again, F.col("anchor")).alias("anchor")))
 
-    asked = marks.where("anchor is not null").groupBy("row").agg(F.collect_set(F.struct("key", "start", "count", "anchor_at", "anchor")).alias("asked"))
-    pieces = texts.select("row", "bytes").join(asked, "row").select("row", F.explode(F.transform("asked", lambda a: F.struct(a["anchor"].alias("anchor"), a["anchor_at"].alias("anchor_at"), a["key"].alias("key"), a["start"].alias("start"), F.substring(F.col("bytes"), (a["start"] + 1).cast("int"), (a["count"] + LENGTH - 1).cast("int")).alias("piece")))).alias("a")).select("row", "a.*")
+    asked = marks.where("anchor is not null").groupBy("row").agg(F.collect_set(F.struct("start", "count", "anchor_at", "anchor")).alias("asked"))
+    # Both joins take the same columns of the texts, so Spark shuffles these once.
+    pieces = texts.join(asked, "row").select("row", "key", F.explode(F.transform("asked", lambda a: F.struct(a["anchor"].alias("anchor"), a["anchor_at"].alias("anchor_at"), a["start"].alias("start"), F.substring(F.col("bytes"), (a["start"] + 1).cast("int"), (a["count"] + LENGTH - 1).cast("int")).alias("piece")))).alias("a")).select("row", "key", "a.*")
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
     shared = ordered.mapInPandas(lambda batches: map(repeated_windows, _in_groups(batches)), "row long, start long, count long")
 
