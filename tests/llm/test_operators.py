@@ -116,6 +116,20 @@ def test_cut_chunks_encode_as_whole_texts_do():
     assert [x for k in range(0, 500, 20) for x in encoder.encode(texts[k : k + 20])] == whole
 
 
+def test_a_special_token_spelled_out_in_a_text_is_ordinary_text():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(file)
+    plain.encode_special_tokens = True
+    with open(file, encoding="utf-8") as definition:
+        encoder = packing.ChunkEncoder(definition.read())
+    texts = ["<|endoftext|>", "one<|endoftext|>two", "one <|endoftext|> two\n<|endoftext|>", "one  <|endoftext|>  two"]  # made up for the test
+    ids = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]
+    assert ids == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert all(plain.token_to_id("<|endoftext|>") not in x for x in ids)
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(4)
     pairs = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(10, 60)] + [(900, 900)]
