@@ -2,8 +2,9 @@
 
 Each source's documents queue in shuffled order.  A document's virtual finish
 time is the source's words up to and with it, divided by the source's target.
-Served by finish time, every source reaches its target at time 1, which is
-when the whole budget is spent; what would finish later is cut off.
+All sources' documents are served in one order, that of their finish times,
+until the whole budget is spent.  Every source is then within about a document
+of its target.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.sources.store import settle
+
 WEIGHTS = (3.0, 1.0, 2.0)
 
 
@@ -20,7 +23,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, share: float, repeats: int, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """``target`` words for each row of ``sizes`` (``source``, ``source_size``, one row per source).
+    """``target`` words for each row of ``sizes`` (``source``, ``source_size``, one row per source), and the ``budget`` of them all.
 
     The sources, by code point with null last, take the weights in turn and
     share ``share`` times all words.  No target passes ``repeats`` times its
@@ -35,32 +38,57 @@ def source_targets(sizes: DataFrame, share: float, repeats: int, weights: tuple[
     budget = min(share, repeats) * F.sum("source_size").over(everything)
     table = sizes.withColumns({"weight": F.element_at(F.array(*map(F.lit, weights)), turn), "cap": (F.lit(float(repeats)) * F.col("source_size"))}).withColumn("budget", budget)
     levels = table.withColumn("level", (F.col("budget") - F.coalesce(capped_before, F.lit(0.0))) / open_weight).withColumn("level", F.max("level").over(everything))
-    return levels.withColumn("target", F.least("cap", F.col("level") * F.col("weight"))).drop("weight", "cap", "budget", "level")
+    return levels.withColumn("target", F.least("cap", F.col("level") * F.col("weight"))).drop("weight", "cap", "level")
+
+
+def _bucketed(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    return rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("bucket", F.pmod("place", "buckets"))
+
+
+def _last_served(queue: DataFrame) -> DataFrame:
+    """One row: finish time and source (``last``) of the last document within the budget, in the order of all finish times.
+
+    Every source is served evenly from time 0 to 1 at least, so equal slices of
+    time hold about equal numbers of documents.  Each slice is sorted by itself
+    and its running sum starts from the total of the slices before.
+    """
+    times = queue.select("source", "size", "budget", "slices", F.explode("finish").alias("at")).withColumn("slice", F.floor(F.col("at") * F.col("slices")))
+    before = times.groupBy("slice").agg(F.sum("size").alias("words"))
+    before = before.select(F.col("slice").alias("slice_"), (F.sum("words").over(Window.orderBy("slice")) - F.col("words")).alias("before"))
+    order = Window.partitionBy("slice").orderBy("at", "source", F.col("size").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    served = times.join(before, F.col("slice") == F.col("slice_")).withColumn("served", F.col("before") + F.sum("size").over(order))
+    return served.where(F.col("served") - F.col("size") / 2 <= F.col("budget")).agg(F.max(F.struct("at", "source")).alias("last"))
 
 
 def mix_sources(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id", share: float = 1.5, repeats: int = 2, bucket_rows: int = 10_000, seed: int = 17) -> DataFrame:
     """All rows of ``docs`` as struct ``row``, with ``size``, ``source_size``, ``target`` and ``finish``.
 
     ``finish`` holds the virtual finish time of each time that the mix takes
-    the row, none to ``repeats`` of them; a document across a source's end is
-    taken if at least half of it lies before.  The order is a hash of key,
-    source and size, so reruns agree; equal rows may swap places.  A source's
-    running sum is taken in buckets of about ``bucket_rows`` documents and
-    joined by the buckets' totals, so a large source is never in one task.
+    the row, none to ``repeats`` of them.  The mix ends where the words served
+    reach the budget; a document across that end is taken if at least half of
+    it lies before.  A source's order is a hash of key, source and size, so
+    reruns agree; equal rows may swap places.  Running sums are taken in
+    buckets of about ``bucket_rows`` documents and joined by the buckets'
+    totals, so neither a large source nor the whole mix is ever in one task.
     """
     place = F.xxhash64(F.lit(seed), F.col(key), F.col(source), size)
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), size.alias("size"), place.alias("place"))
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / bucket_rows).alias("buckets"))
-    targets = source_targets(totals, share, repeats).withColumnRenamed("source", "of")
-    bucketed = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("bucket", F.pmod("place", "buckets"))
-    before = bucketed.groupBy("of", "bucket").agg(F.sum("size").alias("words"))
+    sizes = settle(rows.select("source", "size", "place"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / bucket_rows).alias("buckets"))
+    targets = source_targets(totals, share, repeats).withColumn("slices", repeats * F.sum("buckets").over(Window.partitionBy())).withColumnRenamed("source", "of")
+    before = _bucketed(sizes, targets).groupBy("of", "bucket").agg(F.sum("size").alias("words"))
     before = before.select(F.col("of").alias("of_"), F.col("bucket").alias("bucket_"), (F.sum("words").over(Window.partitionBy("of").orderBy("bucket")) - F.col("words")).alias("before"))
-    queue = bucketed.join(before, F.col("of").eqNullSafe(F.col("of_")) & (F.col("bucket") == F.col("bucket_")))
-    served = F.col("before") + F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
-    rounds = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: k * F.col("source_size") + F.col("served"))
-    taken = F.filter(rounds, lambda at: at - F.col("size") / 2 <= F.col("target"))
-    finish = F.transform(taken, lambda at: at / F.greatest("target", F.lit(1e-9)))
-    return queue.withColumn("served", served).select("row", "size", "source_size", "target", finish.alias("finish"))
+
+    def queue(rows: DataFrame) -> DataFrame:
+        """The rows with the finish times of all their repeats."""
+        placed = _bucketed(rows, targets).join(before, F.col("of").eqNullSafe(F.col("of_")) & (F.col("bucket") == F.col("bucket_")))
+        served = F.col("before") + F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+        finish = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: (k * F.col("source_size") + F.col("served")) / F.greatest("target", F.lit(1e-9)))
+        return placed.withColumn("served", served).withColumn("finish", finish)
+
+    last = _last_served(queue(sizes))
+    taken = F.filter("finish", lambda at: F.struct(at.alias("at"), F.col("source").alias("source")) <= F.col("last"))
+    return queue(rows).crossJoin(F.broadcast(last)).select("row", "size", "source_size", "target", taken.alias("finish"))
 
 
 def mixed_documents(docs: DataFrame, size: Column, **options) -> DataFrame:

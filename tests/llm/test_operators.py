@@ -189,6 +189,14 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix_sources(empty, F.col("size")).count() == 0
 
 
+def test_mix_ends_where_the_budget_of_all_sources_is_spent(spark):
+    # targets of 750, 250 and 500 words: two thirds of the sources reach theirs in the middle of a document
+    table = spark.createDataFrame([(i, None, "abcdefghijkl"[i % 12], "x", 20) for i in range(600)], DOCS)
+    for share, words in ((0.5, 6000), (2, 24_000)):
+        mix = mixing.mix_sources(table, F.col("size"), share=share, bucket_rows=20).select("size", "finish").collect()
+        assert abs(sum(len(r.finish) * r["size"] for r in mix) - words) <= 10
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(8)
     sounds = {"aa": ["tha", "ing", "ow", "er"], "bb": ["zio", "ne", "lla", "qua"], "cc": ["sch", "ung", "ein", "ß"]}
