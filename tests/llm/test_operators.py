@@ -228,6 +228,20 @@ def test_near_vectors_find_planted_groups(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1005))
 
 
+def test_near_vectors_miss_few_links_among_many_cells(spark):
+    # 12,000 vectors make 14 cells, of which each vector is compared in 3; most pairs are close to the threshold
+    rng = np.random.default_rng(12)
+    unit = rng.normal(size=(6000, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    vectors = np.concatenate([unit, unit + rng.normal(scale=0.045, size=unit.shape)])
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(table).select("vec_id", "n_links").collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.concatenate([(unit[k : k + 1000] @ unit.T >= 0.98).sum(axis=1) - 1 for k in range(0, len(unit), 1000)])
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert (found <= links).all() and links.sum() > 5000 and found.sum() >= 0.995 * links.sum()
+
+
 def test_personal_data_spans_and_redaction(spark, empty):
     # Invented contact details.
     texts = {
