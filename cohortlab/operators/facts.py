@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlab.functions import calendar_date, cents_to_dollars
 
@@ -193,53 +191,13 @@ def fact_key_skew(payments: DataFrame, chargebacks: DataFrame, profit: DataFrame
 
 
 # -- heavy hitters -----------------------------------------------------------------------
-_SUMMARY = T.StructType(
-    [T.StructField("user_token", T.StringType()), T.StructField("count", T.LongType()), T.StructField("seen", T.LongType())]
-)
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches, at most ``capacity`` counters.
-
-    Each batch is counted with pandas, merged into the running summary, and
-    the summary is cut back to ``capacity`` counters by subtracting the
-    (capacity+1)-th largest count (the mergeable-summary rule).  Estimates
-    undercount by at most (partition rows) / (capacity + 1).
-    """
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            tokens = pdf["user_token"].dropna()
-            seen += len(pdf)
-            summary = summary.add(tokens.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"user_token": summary.index.astype(object), "count": summary.values.astype("int64")})
-        out["seen"] = 0
-        yield pd.concat([out, pd.DataFrame({"user_token": [None], "count": [0], "seen": [seen]})], ignore_index=True)
-
-    return run
-
-
-def heavy_hitter_sellers(payments: DataFrame, min_share: float = 0.01, capacity: int = 4000) -> DataFrame:
-    """Sellers holding at least ``min_share`` of payment rows, from one bounded-memory pass.
-
-    Every task keeps at most ``capacity`` counters; summaries are added up per
-    seller (a shuffle of at most ``capacity`` rows per task).  The summed
-    estimate undercounts a seller by at most total/(capacity+1) rows, so the
-    reported set holds every seller at or above ``min_share`` and, with the
-    cut at 0.9 of it, none under half of it for any capacity of 1000 or more.
-    """
+def heavy_hitter_sellers(payments: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sellers holding at least ``min_share`` of payment rows, with their exact row counts; rows without a seller count in the total."""
     from cohortlab.sources.store import settle
 
-    # The summaries (at most capacity + 1 rows per task) are stored once, so the
-    # payments are read in a single pass for both the total and the estimates.
-    summaries = settle(payments.select("user_token").mapInPandas(_misra_gries(capacity), _SUMMARY))
-    total = summaries.select(F.sum("seen")).scalar()
-    merged = summaries.where(F.col("user_token").isNotNull()).groupBy("user_token").agg(F.sum("count").alias("est"))
-    return merged.where(F.col("est") >= total * F.lit(min_share * 0.9)).select(
-        "user_token", F.col("est").cast("double").alias("approx_rows")
+    # The counts are stored once, so the payments are read in a single pass for both the total and the sellers.
+    counts = settle(payments.groupBy("user_token").agg(F.count(F.lit(1)).alias("rows")))
+    total = counts.select(F.sum("rows")).scalar()
+    return counts.where(F.col("user_token").isNotNull() & (F.col("rows") / total >= min_share)).select(
+        "user_token", F.col("rows").cast("double").alias("approx_rows")
     )

@@ -79,36 +79,32 @@ def test_approx_change_quantiles_are_within_rank_error(case_study):
 
 
 # -- heavy hitters ---------------------------------------------------------------------------------
-def _check_heavy_hitters(pay, got: pd.DataFrame, min_share: float, capacity: int) -> None:
+def _check_heavy_hitters(pay, got: pd.DataFrame, min_share: float) -> None:
     exact = pay.groupBy("user_token").agg(F.count(F.lit(1)).alias("rows")).toPandas()
     total = pay.count()
     exact = exact[exact["user_token"].notna()].set_index("user_token")["rows"]
     found = got.set_index("user_token")["approx_rows"]
     must = set(exact[exact >= min_share * total].index)
-    assert must <= set(found.index)
-    for token, est in found.items():
-        true = exact[token]
-        assert true >= 0.5 * min_share * total
-        assert est <= true
-        assert true - est <= total / (capacity + 1)
+    assert must == set(found.index)
+    assert all(est == exact[token] for token, est in found.items())
 
 
 def test_heavy_hitters_find_every_seller_over_the_share(spark, sf01):
     pay = spark.read.parquet(f"{sf01}/daily_payments.parquet")
     got = jobs.heavy_hitter_sellers(spark, sf01).toPandas()
     assert len(got) >= 1
-    _check_heavy_hitters(pay, got, 0.01, 4000)
+    _check_heavy_hitters(pay, got, 0.01)
 
 
-def test_heavy_hitters_with_one_seller_holding_a_third_and_tiny_summaries(spark):
+def test_heavy_hitters_with_one_seller_holding_a_third(spark):
     # Made-up feed: one seller with a third of the rows, a few mid-size ones, and a long tail.
     tokens = ["big"] * 3000 + [f"mid{i}" for i in range(5) for _ in range(400)] + [f"tail{i}" for i in range(4000)]
-    tokens += [None] * 50
+    tokens += [None] * 50 + ["near"] * 175  # just under the share
     pay = spark.createDataFrame([(t,) for t in tokens], "user_token string").repartition(6)
-    got = facts.heavy_hitter_sellers(pay, min_share=0.02, capacity=40).toPandas()
+    got = facts.heavy_hitter_sellers(pay, min_share=0.02).toPandas()
     assert "big" in set(got["user_token"])
     assert {f"mid{i}" for i in range(5)} <= set(got["user_token"])
-    _check_heavy_hitters(pay, got, 0.02, 40)
+    _check_heavy_hitters(pay, got, 0.02)
 
 
 # -- sampling ---------------------------------------------------------------------------------------
