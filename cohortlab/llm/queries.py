@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import embeddings, language, mixing, packing, pii, quality, simhash, suffix_dedup, url_filter
+from cohortlab.llm import embeddings, language, mixing, packing, pii, quality, sentencepieces, simhash, suffix_dedup, url_filter
 from cohortlab.sources.store import settle
 
 URL_RULES = [
@@ -93,3 +93,12 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = pii.find_personal_data(docs.select("doc_id", "text"), pii.fit_span_model(docs))
     counts = [pii.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("row.doc_id", *counts, F.sha2(pii.span_list(F.col("base")), 256).alias("base_sha256"), pii.span_list(F.col("spans")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = read(spark, sf_dir, "documents").select("doc_id", sentencepieces.encode(spark, F.col("text"), model).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", sentencepieces.decode(spark, F.col("ids"), model).alias("decoded"))
+    digests = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256), F.sha2("decoded", 256)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests[0].alias("ids_sha256"), digests[1].alias("decoded_sha256"))
