@@ -17,18 +17,20 @@ from cohortlab.sources.tables import INPUT_SCHEMAS, LINK_COLUMNS
 
 
 def stage_counts(df: DataFrame, stage: str) -> DataFrame:
-    """Rows, distinct cases, distinct sellers and rule-flag total, for all rows and per arm."""
-    has_case = "case_id" in df.columns
-    has_seller = "user_token" in df.columns
-    aggs = [
-        F.count(F.lit(1)).alias("row_count"),
-        (F.count_distinct("case_id") if has_case else F.lit(None).cast("bigint")).alias("distinct_case_ids"),
-        (F.count_distinct("user_token") if has_seller else F.lit(None).cast("bigint")).alias("distinct_sellers"),
-        F.sum(F.col("rule_flagged").cast("bigint")).alias("rule_flagged_sum"),
-    ]
-    overall = df.agg(*aggs).select(F.lit("all").alias("case_type"), "*")
-    per_arm = df.groupBy("case_type").agg(*aggs)
-    return overall.unionByName(per_arm).select(F.lit(stage).alias("stage"), "*")
+    """Rows, distinct cases, distinct sellers and rule-flag total, for all rows and per arm, in one pass.
+
+    A stage without rows still has its row for all arms.
+    """
+    keys = [c for c in ("case_id", "user_token") if c in df.columns]
+    rows = df.select("case_type", F.col("rule_flagged").cast("bigint").alias("flag"), *keys, F.lit(1).alias("one"))
+    # grouping sets give no row for an empty table, so one row that counts nothing goes along
+    nothing = df.sparkSession.range(1).select(*(F.lit(0 if c == "one" else None).cast(t).alias(c) for c, t in rows.dtypes))
+    distinct = [(F.count_distinct(c) if c in keys else F.lit(None).cast("bigint")).alias(name) for c, name in (("case_id", "distinct_case_ids"), ("user_token", "distinct_sellers"))]
+    counts = rows.unionByName(nothing).groupingSets([[], ["case_type"]], "case_type").agg(
+        F.grouping("case_type").alias("all_arms"), F.sum("one").alias("row_count"), *distinct, F.sum("flag").alias("rule_flagged_sum")
+    )
+    named = counts.where("all_arms = 1 OR row_count > 0").withColumn("case_type", F.when(F.col("all_arms") == 1, "all").otherwise(F.col("case_type")))
+    return named.select(F.lit(stage).alias("stage"), *[c for c in named.columns if c != "all_arms"])
 
 
 def stage_reconciliation(stages: dict[str, DataFrame]) -> DataFrame:

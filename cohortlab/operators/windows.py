@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.functions import calendar_date, cents_to_dollars
+from cohortlab.sources.store import settle
 
 KEY = "user_token"
 ANCHOR_DAY = "_anchor_day"
@@ -170,6 +171,16 @@ def window_sums(
     return joined.groupBy(KEY, ANCHOR_DAY).agg(*sums)
 
 
+def _pairs(cohort: DataFrame, anchor: str) -> DataFrame:
+    return cohort.where(F.col(KEY).isNotNull() & F.col(anchor).isNotNull()).select(KEY, calendar_date(anchor).alias(ANCHOR_DAY))
+
+
+def _measured(pairs: DataFrame, cfg: StudyConfig) -> tuple[bool, tuple[object, object]]:
+    """Whether distinct anchor pairs fit the broadcast limit, and their first and last day."""
+    stats = pairs.agg(F.count(F.lit(1)), F.min(ANCHOR_DAY), F.max(ANCHOR_DAY)).first()
+    return stats[0] <= cfg.broadcast_anchor_rows, (stats[1], stats[2])
+
+
 def plan_anchors(
     cohort: DataFrame, anchor: str, cfg: StudyConfig
 ) -> tuple[DataFrame, DataFrame, bool, tuple[object, object]]:
@@ -178,16 +189,18 @@ def plan_anchors(
     Returns the checkpointed cohort, the pairs, whether the pairs fit the
     broadcast limit, and the first and last anchor day.
     """
-    from cohortlab.sources.store import settle
-
     cohort = settle(cohort)
-    pairs = (
-        cohort.where(F.col(KEY).isNotNull() & F.col(anchor).isNotNull())
-        .select(KEY, calendar_date(anchor).alias(ANCHOR_DAY))
-        .distinct()
-    )
-    stats = pairs.agg(F.count(F.lit(1)), F.min(ANCHOR_DAY), F.max(ANCHOR_DAY)).first()
-    return cohort, pairs, stats[0] <= cfg.broadcast_anchor_rows, (stats[1], stats[2])
+    pairs = _pairs(cohort, anchor).distinct()
+    return cohort, pairs, *_measured(pairs, cfg)
+
+
+def with_sums(
+    cohort: DataFrame, anchor: str, sums: DataFrame, feeds: dict[FactFeed, DataFrame], cfg: StudyConfig
+) -> DataFrame:
+    """Appends stored window sums, in cents per seller and anchor day, to the cohort as dollars; 0 where there are none."""
+    names = window_column_names(tuple(feeds), cfg.horizons)
+    out = cohort.withColumn(ANCHOR_DAY, calendar_date(anchor)).join(sums, [KEY, ANCHOR_DAY], "left")
+    return out.select(*cohort.columns, *[cents_to_dollars(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in names])
 
 
 def pre_post_windows(
@@ -204,10 +217,24 @@ def pre_post_windows(
     """
     cohort, pairs, small, bounds = plan_anchors(cohort, anchor, cfg)
     sums = window_sums(pairs, feeds, cfg.horizons, broadcast=small, day_bounds=bounds)
-    names = window_column_names(tuple(feeds), cfg.horizons)
-    keyed = cohort.withColumn(ANCHOR_DAY, calendar_date(anchor))
-    out = keyed.join(sums, [KEY, ANCHOR_DAY], "left")
-    return out.select(*cohort.columns, *[cents_to_dollars(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in names])
+    return with_sums(cohort, anchor, sums, feeds, cfg)
+
+
+def pre_post_windows_together(
+    cohorts: list[tuple[DataFrame, str]],
+    feeds: dict[FactFeed, DataFrame],
+    cfg: StudyConfig = DEFAULT_CONFIG,
+) -> list[DataFrame]:
+    """``pre_post_windows`` of several cohorts, each with its own anchor column, in one pass over the facts.
+
+    The anchor pairs of all cohorts are summed as one set and the sums stored,
+    so each fact table is scanned once however often the results are read.
+    """
+    cohorts = [(settle(cohort), anchor) for cohort, anchor in cohorts]
+    pairs = reduce(DataFrame.union, [_pairs(cohort, anchor) for cohort, anchor in cohorts]).distinct()
+    small, bounds = _measured(pairs, cfg)
+    sums = settle(window_sums(pairs, feeds, cfg.horizons, broadcast=small, day_bounds=bounds))
+    return [with_sums(cohort, anchor, sums, feeds, cfg) for cohort, anchor in cohorts]
 
 
 def anchor_band_rows(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.operators import backtests, checks, cohorts, facts, models, outcomes, reviews, stats, summaries, windows
 from cohortlab.plans import studies
+from cohortlab.sources import exports
 from cohortlab.sources.store import TableStore, input_tag, settle, shared_root
 from cohortlab.sources.tables import StudyInputs, load_inputs, read_input
 
@@ -275,16 +276,22 @@ def request_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
     return _stored_study(spark, data_dir, cfg, "request_study")
 
 
+def _flags(rollup: DataFrame, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
+    """The flag tables that the case study and the request study start from."""
+    return outcomes.case_outcome_flags(rollup), outcomes.request_outcome_flags(rollup, cfg)
+
+
 def stage_reconciliation(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     i = _inputs(spark, data_dir)
     pop = studies.build_population(i, cfg, settled=True)
+    case, request = studies.both_studies(i, *_flags(pop.rollup, cfg), cfg)
     return checks.stage_reconciliation(
         {
             "combined_cohort": pop.combined,
             "cohort_case_actions": pop.case_rows,
             "seller_rollup": pop.rollup,
-            "case_study": studies.case_study(i, cfg, pop.rollup),
-            "request_study": studies.request_study(i, cfg, pop.rollup),
+            "case_study": case,
+            "request_study": request,
         }
     )
 
@@ -292,8 +299,7 @@ def stage_reconciliation(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 # -- analysis of the studies ---------------------------------------------------------------------
 def _both_studies(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
     i = _inputs(spark, data_dir)
-    rollup = settle(studies.build_population(i, cfg).rollup)
-    return studies.case_study(i, cfg, rollup), studies.request_study(i, cfg, rollup)
+    return studies.both_studies(i, *_flags(settle(studies.build_population(i, cfg).rollup), cfg), cfg)
 
 
 def _settled_studies(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
@@ -485,6 +491,14 @@ def case_triage_model(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     return models.score_triage(cases, model)
 
 
+# -- files for analysts ----------------------------------------------------------------------------
+def ordered_case_list(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Writes the cohort's cases and their actions in order of case date and seller, so that two exports compare line by line."""
+    rows = _population(spark, data_dir, cfg).case_rows
+    order = ["case_date", "user_token", *(c for c in rows.columns if c not in ("case_date", "user_token"))]
+    return exports.ordered_export(rows, order, exports.new_folder(spark, f"ordered_case_list-{input_tag(data_dir)}"))
+
+
 # -- jobs that store tables ----------------------------------------------------------------------
 def cohort_build(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stores the four case-level stage tables and the seller-by-arm roll-up; returns the stored roll-up."""

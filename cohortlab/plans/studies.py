@@ -8,6 +8,8 @@ refresh) computes the population once and feeds it to both.
 Each study is its flag table plus 40 window sums: one ``pre_post_windows``
 call with all three fact feeds, i.e. one scan of each fact table and one
 join, instead of a chain of three joins that would repeat the upstream plan.
+A job that needs both studies takes them from ``both_studies``, which sums
+the facts around both sets of anchors in the same scan.
 """
 
 from __future__ import annotations
@@ -84,6 +86,13 @@ def request_study(
     return request_windows(outcomes.request_outcome_flags(rollup, cfg), inputs, windows.ALL_FEEDS, cfg)
 
 
+def both_studies(inputs: StudyInputs, case_flags: DataFrame, request_flags: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """The case study and the request study of their flag tables; each fact table is scanned once for both."""
+    cohorts_of = [(case_flags, "case_created_at"), (request_flags, "ssp_sent_at")]
+    case, request = windows.pre_post_windows_together(cohorts_of, fact_feeds(inputs), cfg)
+    return case, request
+
+
 def study_sensitivity(inputs: StudyInputs, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The case study's effects under six variants that each change one choice, to see which effects survive.
 
@@ -129,8 +138,8 @@ def store_studies(store, inputs: StudyInputs, rollup: DataFrame, cfg: StudyConfi
     """Stores both flag tables and both study results; returns every stored table by name."""
     case_flags = store.write(outcomes.case_outcome_flags(rollup), "case_outcome_flags")
     request_flags = store.write(outcomes.request_outcome_flags(rollup, cfg), "request_outcome_flags")
-    case = store.write(case_windows(case_flags, inputs, windows.ALL_FEEDS, cfg), "case_study")
-    request = store.write(request_windows(request_flags, inputs, windows.ALL_FEEDS, cfg), "request_study")
+    case, request = both_studies(inputs, case_flags, request_flags, cfg)
+    case, request = store.write(case, "case_study"), store.write(request, "request_study")
     return {
         "case_outcome_flags": case_flags,
         "request_outcome_flags": request_flags,

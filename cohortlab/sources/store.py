@@ -9,10 +9,10 @@ no reader resolves; its rerun simply writes a newer version.  Nothing is
 deleted: older versions may still be read by running jobs, and pruning them
 is left to the storage retention policy.
 
-A table kept current by a stream is stored as change sets instead: each
-micro-batch commits only its updated rows as a new version, readers combine
-the newest base version with the change sets after it, and the combined rows
-are written back now and then as a new base (marked ``_BASE``).
+A table kept current by a stream or by loads is one plain Parquet folder to
+which each batch appends the rows that it changed, stamped with the batch's
+number; ``newest_rows`` reads each key's latest row.  Its owner can rewrite it
+with the newest rows alone whenever no stream runs on it.
 
 The root comes from the caller or, by default, from the session's
 ``spark.checkpoint.dir``, the shared folder that every executor can reach.
@@ -26,6 +26,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -57,7 +59,11 @@ def input_tag(data_dir: str) -> str:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """``df`` computed once, written as Parquet under the shared folder and read back, so later reads load only their columns."""
+    """``df`` computed once, written as Parquet under the shared folder and read back, so later reads load only their columns.
+
+    The copies lie under ``cohortlab-work`` and are of no use once the
+    session has ended; the storage's retention rule should remove them a day or so later.
+    """
     shared_root(df.sparkSession)
     path = f"{shared_root(df.sparkSession)}/cohortlab-work/{uuid.uuid4().hex}"
     df.write.parquet(path)
@@ -112,80 +118,29 @@ class TableStore:
         writer.save(path)
         return self.spark.read.parquet(path)
 
-    def write_parts(self, parts: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
-        """Writes several datasets as ONE new version of ``name``; readers switch to all of them at once.
-
-        Each part is a sub-folder; the version's own ``_SUCCESS`` marker is
-        created only after every part has been committed by Spark.
-        """
-        path = self._new_version(name)
-        for part, df in parts.items():
-            df.write.mode("error").format("parquet").save(f"{path}/{part}")
-        marker = self._Path(f"{path}/_SUCCESS")
-        self._fs(path).create(marker, False).close()
-        return {part: self.spark.read.parquet(f"{path}/{part}") for part in parts}
-
-    def read(self, name: str, part: str | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{path}/{part}" if part else path)
-
-    # -- change sets (merge on read) --------------------------------------------------
-    def _committed_versions(self, name: str) -> list[str]:
-        """Paths of every committed version of ``name``, oldest first."""
-        tdir = self._Path(self.table_dir(name))
-        fs = self._fs(self.table_dir(name))
-        if not fs.exists(tdir):
-            return []
-        names = sorted(st.getPath().getName() for st in fs.listStatus(tdir) if st.isDirectory())
-        paths = [f"{self.table_dir(name)}/{v}" for v in names if v.startswith("v")]
-        return [p for p in paths if fs.exists(self._Path(f"{p}/_SUCCESS"))]
-
-    def _live_versions(self, name: str) -> list[str]:
-        """The newest base version and every committed change set after it."""
-        paths = self._committed_versions(name)
-        fs = self._fs(self.table_dir(name))
-        start = 0
-        for i, p in enumerate(paths):
-            if fs.exists(self._Path(f"{p}/_BASE")):
-                start = i
-        return paths[start:]
-
-    def add_changes(self, df: DataFrame, name: str) -> None:
-        """Commits ``df`` as the newest change set of ``name``; only these rows are written.
-
-        A change-set table is read with ``read_changes``, which puts the live
-        change sets back together.  Writing a replayed batch again adds an
-        identical change set, which changes nothing on read.
-        """
-        df.write.mode("error").format("parquet").save(self._new_version(name))
+        return self.spark.read.parquet(path)
 
-    def change_count(self, name: str) -> int:
-        """Change sets written since the last base (the base itself not counted)."""
-        return max(0, len(self._live_versions(name)) - 1)
 
-    def read_changes(self, name: str) -> DataFrame | None:
-        """Every row of the live change sets, with ``_version`` numbering them oldest first; None if none."""
-        from functools import reduce
+# -- tables that grow by updated rows ------------------------------------------------------
+def start_updates(spark: SparkSession, path: str, schema: StructType, stamp: str) -> None:
+    """Makes the table of updates at ``path`` with no rows, unless it is there already."""
+    spark.createDataFrame([], StructType([*schema.fields, StructField(stamp, LongType())])).write.mode("ignore").parquet(path)
 
-        from pyspark.sql import functions as F
 
-        live = self._live_versions(name)
-        if not live:
-            return None
-        parts = [self.spark.read.parquet(p).withColumn("_version", F.lit(i)) for i, p in enumerate(live)]
-        return reduce(lambda a, b: a.unionByName(b), parts)
+def add_updates(rows: DataFrame, path: str, stamp: str, number: int) -> None:
+    """Appends the current state of the keys that changed, stamped with a number that grows from update to update."""
+    rows.withColumn(stamp, F.lit(number).cast("long")).write.mode("append").parquet(path)
 
-    def compact(self, merged: DataFrame, name: str) -> DataFrame:
-        """Writes ``merged`` (the current rows, read from the change sets) as a new base version.
 
-        The ``_BASE`` marker is added after Spark's commit; a base cut short
-        before its marker is read as one more change set holding current
-        rows, which gives the same result.
-        """
-        path = self._new_version(name)
-        merged.write.mode("error").format("parquet").save(path)
-        self._fs(path).create(self._Path(f"{path}/_BASE"), False).close()
-        return self.spark.read.parquet(path)
+def newest_rows(updates: DataFrame, keys: list[str], stamp: str) -> DataFrame:
+    """Each key's row with the greatest stamp, without the stamp; NULL keys are one key.
 
+    An update that was written twice, as after a restart, has equal rows, so it counts once.
+    """
+    rest = [c for c in updates.columns if c not in (*keys, stamp)]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), stamp).alias("_row"))
+    return newest.select(*keys, "_row.*").select(*[c for c in updates.columns if c != stamp])

@@ -11,14 +11,12 @@ and every sink write is idempotent for a replayed micro-batch.
 * Aggregates (daily totals, per-case audit facts, window sums) run as
   streaming aggregations in update mode with no watermark, so a late row for
   an old day is never dropped: it updates that day's state.  Each batch's
-  updated groups carry full current values and are committed as one change
-  set of the stored table (``merge_changes``); a read takes each key's row
-  from the newest change set, and every ``COMPACT_EVERY`` batches the
-  current rows are written back as a new base.  A batch thus writes only its
-  own rows, and replaying a batch adds an identical change set.
-* Case action loads are merged the same way, except that the current row of
-  a case is the one with the greatest ``loaded_at``, so an older or repeated
-  load never replaces a newer one.
+  updated groups carry full current values and are appended, with the batch's
+  number, to one Parquet table; a read takes each key's newest row.  A batch
+  thus writes only its own rows, and a batch written twice counts once.
+* Case action loads are appended the same way; the current row of a case is
+  the one with the greatest ``loaded_at``, so an older or repeated load never
+  replaces a newer one.
 
 State grows with the number of keys (audit ids, seller-days, cases); on a
 cluster the RocksDB state store provider is the intended backend.
@@ -26,16 +24,15 @@ cluster the RocksDB state store provider is the intended backend.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.functions import calendar_date, cents_to_dollars
 from cohortlab.operators import cohorts, outcomes, windows
-from cohortlab.sources.store import TableStore, input_tag, shared_root
-from cohortlab.sources.tables import INPUT_SCHEMAS, conform
+from cohortlab.plans import studies
+from cohortlab.sources.store import add_updates, input_tag, newest_rows, shared_root, start_updates
+from cohortlab.sources.tables import INPUT_SCHEMAS, conform, load_inputs, read_input
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -57,56 +54,22 @@ def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_root(spark)}/cohortlab-streams/{job}-{input_tag(data_dir)}"
 
 
-COMPACT_EVERY = 16
-
-
-def latest_by_version(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Current rows of a change-set table: per key (NULL keys are one key), the row of the newest change set."""
-
-    def pick(changes: DataFrame) -> DataFrame:
-        order = [c for c in changes.columns if c != "_version"]
-        rest = [c for c in order if c not in keys]
-        row = F.max_by(F.struct(*rest), "_version").alias("_row")
-        return changes.groupBy(*keys).agg(row).select(*keys, "_row.*").select(*order)
-
-    return pick
-
-
-def current_rows(store: TableStore, name: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The current table ``name``: its base alone, or ``pick`` over the base and the change sets after it."""
-    changes = store.read_changes(name)
-    if changes is None:
-        raise FileNotFoundError(f"table {name} has no committed version under {store.root}")
-    if store.change_count(name) == 0:
-        return changes.drop("_version")
-    return pick(changes)
-
+BATCH = "_batch"
 
-def merge_changes(
-    store: TableStore, name: str, updates: DataFrame, pick: Callable[[DataFrame], DataFrame],
-    compact_every: int = COMPACT_EVERY,
-) -> None:
-    """Adds a micro-batch's updated rows to ``name`` as a change set, compacting every ``compact_every`` sets.
 
-    A batch writes only its own rows, so its cost follows the batch, not the
-    table; the full table is rewritten once per ``compact_every`` batches.
-    ``updates`` must hold each key at most once.
-    """
-    store.add_changes(updates, name)
-    if store.change_count(name) >= compact_every:
-        store.compact(current_rows(store, name, pick), name)
-
-
-def run_until_caught_up(query_df: DataFrame, home: str, handler: Callable[[DataFrame, int], None], mode: str = "update") -> None:
-    """Runs ``handler`` on every micro-batch until all available input is processed."""
-    q = (
-        query_df.writeStream.outputMode(mode)
+def stored_updates(rows: DataFrame, home: str, mode: str = "update") -> DataFrame:
+    """Appends what every micro-batch of ``rows`` changed to the job's table until all input is read; returns the table."""
+    spark, path = rows.sparkSession, f"{home}/updates"
+    start_updates(spark, path, rows.schema, BATCH)
+    query = (
+        rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{home}/checkpoint")
-        .foreachBatch(handler)
+        .foreachBatch(lambda batch, number: add_updates(batch, path, BATCH, number))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
+    return spark.read.parquet(path)
 
 
 # -- deduplication --------------------------------------------------------------------
@@ -129,120 +92,64 @@ def stream_audit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- daily totals ------------------------------------------------------------------------
 def stream_daily_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps chargeback and loss dollars per seller and payment day current, late payment days included."""
-    home = stream_home(spark, "daily_chargebacks", data_dir)
-    store = TableStore(spark, f"{home}/tables")
     sums = (
         stream_input(spark, data_dir, "chargebacks")
         .where(F.col("payment_created_at").isNotNull())
         .groupBy("user_token", calendar_date("payment_created_at").alias("pmt_date"))
         .agg(F.sum("chargeback_cents").alias("cb"), F.sum("loss_cents").alias("loss"))
+        .select("user_token", "pmt_date", cents_to_dollars("cb").alias("cb_dllr"), cents_to_dollars("loss").alias("loss_dllr"))
     )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        rows = batch.select(
-            "user_token", "pmt_date", cents_to_dollars("cb").alias("cb_dllr"), cents_to_dollars("loss").alias("loss_dllr")
-        )
-        merge_changes(store, "daily_chargebacks", rows, pick)
-
-    pick = latest_by_version(["user_token", "pmt_date"])
-    run_until_caught_up(sums, home, merge)
-    return current_rows(store, "daily_chargebacks", pick)
+    return newest_rows(stored_updates(sums, stream_home(spark, "daily_chargebacks", data_dir)), ["user_token", "pmt_date"], BATCH)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keeps per-seller daily volume and distinct unit counts current from the unit-level feed."""
-    home = stream_home(spark, "daily_volume", data_dir)
-    store = TableStore(spark, f"{home}/tables")
-    sums = (
-        stream_input(spark, data_dir, "daily_payments")
-        .groupBy("user_token", "payment_date")
-        .agg(F.collect_set("unit_token").alias("unit_set"), F.sum("gpv_cents").alias("cents"))
-    )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        rows = batch.select(
-            "user_token", "payment_date", F.size("unit_set").cast("bigint").alias("units"),
-            cents_to_dollars("cents").alias("gpv_dllr"),
-        )
-        merge_changes(store, "seller_daily_volume", rows, pick)
+    """Keeps per-seller daily volume and distinct unit counts current from the unit-level feed.
 
-    pick = latest_by_version(["user_token", "payment_date"])
-    run_until_caught_up(sums, home, merge)
-    return current_rows(store, "seller_daily_volume", pick)
+    The state has a row per seller, day and unit, so none of its rows grows
+    with a seller's units; units are counted when the stored table is read.
+    """
+    units = stream_input(spark, data_dir, "daily_payments").groupBy("user_token", "payment_date", "unit_token").agg(F.sum("gpv_cents").alias("cents"))
+    stored = newest_rows(stored_updates(units, stream_home(spark, "daily_volume", data_dir)), ["user_token", "payment_date", "unit_token"], BATCH)
+    return stored.groupBy("user_token", "payment_date").agg(F.count("unit_token").alias("units"), cents_to_dollars(F.sum("cents")).alias("gpv_dllr"))
 
 
 # -- current case actions -------------------------------------------------------------------
 def stream_case_actions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges streamed case action loads into the current per-case table; newer ``loaded_at`` wins."""
-    home = stream_home(spark, "case_actions_upsert", data_dir)
-    store = TableStore(spark, f"{home}/tables")
+    """Adds streamed case action loads to the stored ones; a case's current row is that of its newest ``loaded_at``."""
     loads = stream_input(spark, data_dir, "case_actions")
-
-    def pick(changes: DataFrame) -> DataFrame:
-        return outcomes.latest_per_case(changes.drop("_version"))
-
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_changes(store, "case_actions_current", outcomes.latest_per_case(batch), pick)
-
-    run_until_caught_up(loads, home, merge, mode="append")
-    return current_rows(store, "case_actions_current", pick)
+    return outcomes.latest_per_case(stored_updates(loads, stream_home(spark, "case_actions_upsert", data_dir), mode="append").drop(BATCH))
 
 
 # -- the test arm ------------------------------------------------------------------------
-def tagged_arm(state: DataFrame, credit_cases: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The test arm derived from the per-case audit state (tag seen, exclusion seen, first seller-naming date).
+def stored_test_arm(updates: DataFrame, credit_cases: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The test arm after the newest stored batch: the cases whose last update says that they are in it.
 
-    A case is in the arm when it is tagged, never excluded and dated; an
-    excluded row with a NULL case id empties the arm, as ``NOT IN`` does
+    An excluded row without a case id empties the arm, as ``NOT IN`` does
     (a scalar subquery inside the plan).
     """
-    null_excluded = state.where(F.col("case_id").isNull() & (F.col("excluded") == 1)).select(F.count(F.lit(1))).scalar()
-    kept = state.where(
-        F.col("case_id").isNotNull()
-        & (F.col("tagged") == 1)
-        & (F.coalesce("excluded", F.lit(0)) == 0)
-        & F.col("case_date").isNotNull()
-        & (null_excluded == 0)
-    )
-    flagged = cohorts.membership_flag(kept, cohorts.rule_flagged_case_ids(credit_cases, cfg), "case_id", "rule_flagged")
+    state = newest_rows(updates, ["case_id"], BATCH)
+    emptied = state.where(F.col("case_id").isNull() & (F.col("excluded") == 1)).select(F.count(F.lit(1))).scalar()
+    arm = state.where((F.col("in_arm") == 1) & (emptied == 0))
+    flagged = cohorts.membership_flag(arm, cohorts.rule_flagged_case_ids(credit_cases, cfg), "case_id", "rule_flagged")
     return flagged.select("case_id", F.lit("test").alias("case_type"), "rule_flagged", "case_date")
 
 
 def stream_tagged_cohort(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Keeps the test arm current as audit events arrive.
-
-    Per case (NULL case ids included, as their own group) the stream keeps
-    whether the tag was seen, whether the excluded origin was seen and the
-    first seller-naming date; each micro-batch commits only the cases it
-    changed.  The arm is a function of that state (``tagged_arm``), so a case
-    enters when its tag arrives and leaves when an exclusion arrives.  It is
-    stored once the stream has caught up, which costs one pass over the state
-    per run rather than per batch; any reader can also derive it from the
-    state at any time.
+    """Keeps the stored test arm right after every batch of audit events.
+
+    Per case the stream keeps whether its tag and its exclusion were seen and
+    its first seller-naming date.  Every batch stores ``in_arm`` for the cases
+    it touched: 1 when a case enters the arm, 0 when an exclusion makes it leave.
     """
-    from cohortlab.sources.tables import read_input
-
-    home = stream_home(spark, "tagged_cohort", data_dir)
-    store = TableStore(spark, f"{home}/tables")
-    credit_cases = read_input(spark, data_dir, "credit_cases")
-    per_case = (
-        stream_input(spark, data_dir, "audit_log")
-        .groupBy("case_id")
-        .agg(
-            F.max(cohorts.tag_match(cfg).cast("int")).alias("tagged"),
-            F.max(cohorts.exclude_match(cfg).cast("int")).alias("excluded"),
-            F.min(F.when(F.col("target_token").isNotNull(), calendar_date("created_at"))).alias("case_date"),
-        )
+    first_named = F.min(F.when(F.col("target_token").isNotNull(), calendar_date("created_at")))
+    per_case = stream_input(spark, data_dir, "audit_log").groupBy("case_id").agg(
+        F.max(cohorts.tag_match(cfg).cast("int")).alias("tagged"), F.max(cohorts.exclude_match(cfg).cast("int")).alias("excluded"), first_named.alias("case_date")
     )
-
-    pick = latest_by_version(["case_id"])
-
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_changes(store, "audit_case_state", batch, pick)
-
-    run_until_caught_up(per_case, home, merge)
-    state = current_rows(store, "audit_case_state", pick)
-    return store.write(tagged_arm(state, credit_cases, cfg), "tagged_cohort")
+    excluded = F.coalesce("excluded", F.lit(0))
+    in_arm = F.col("case_id").isNotNull() & (F.coalesce("tagged", F.lit(0)) == 1) & (excluded == 0) & F.col("case_date").isNotNull()
+    changes = per_case.select("case_id", "case_date", excluded.alias("excluded"), in_arm.cast("int").alias("in_arm"))
+    updates = stored_updates(changes, stream_home(spark, "tagged_cohort", data_dir))
+    return stored_test_arm(updates, read_input(spark, data_dir, "credit_cases"), cfg)
 
 
 # -- window sums -----------------------------------------------------------------------------
@@ -255,27 +162,11 @@ def stream_case_volume_windows(spark: SparkSession, data_dir: str, cfg: StudyCon
     result is the flags left-joined to the stored sums, so sellers without
     payments keep zero rows.
     """
-    from cohortlab.plans import studies
-    from cohortlab.sources.tables import load_inputs
-
-    home = stream_home(spark, "case_volume_windows", data_dir)
-    store = TableStore(spark, f"{home}/tables")
     i = load_inputs(spark, data_dir, ("audit_log", "credit_cases", "prior_test_cases", "case_actions"))
     flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)
     flags, pairs, small, _ = windows.plan_anchors(flags, "case_created_at", cfg)
-    payments = stream_input(spark, data_dir, "daily_payments")
-    sums = windows.window_sums(pairs, {windows.PAYMENTS: payments}, cfg.horizons, broadcast=small, preaggregate=False)
+    feeds = {windows.PAYMENTS: stream_input(spark, data_dir, "daily_payments")}
     # The banded join runs per micro-batch; the aggregate over it is the streaming state.
-    key = [windows.KEY, windows.ANCHOR_DAY]
-
-    pick = latest_by_version(key)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_changes(store, "window_sums", batch, pick)
-
-    run_until_caught_up(sums, home, merge)
-    names = windows.window_column_names((windows.PAYMENTS,), cfg.horizons)
-    stored = current_rows(store, "window_sums", pick)
-    keyed = flags.withColumn(windows.ANCHOR_DAY, calendar_date("case_created_at"))
-    out = keyed.join(stored, key, "left")
-    return out.select(*flags.columns, *[cents_to_dollars(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in names])
+    sums = windows.window_sums(pairs, feeds, cfg.horizons, broadcast=small, preaggregate=False)
+    updates = stored_updates(sums, stream_home(spark, "case_volume_windows", data_dir))
+    return windows.with_sums(flags, "case_created_at", newest_rows(updates, [windows.KEY, windows.ANCHOR_DAY], BATCH), feeds, cfg)

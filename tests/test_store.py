@@ -1,47 +1,25 @@
-"""Stored tables: atomic versions and change-set tables kept current by streams."""
+"""Stored tables: atomic versions, tables that grow by updates, and the streams that keep them current."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.sources.store import TableStore
-from cohortlab.streaming.streams import current_rows, latest_by_version, merge_changes
+from compare import same_rows
+from cohortlab.plans import jobs
+from cohortlab.sources.store import TableStore, add_updates, newest_rows, start_updates
+from cohortlab.streaming import streams
 
 
-def _order(kv):
-    return (kv[0] is not None, kv[0] or "", kv[1])
-
-
-def _rows(df):
-    return sorted((tuple(r) for r in df.select("k", "v").collect()), key=_order)
-
-
-def test_change_sets_give_the_newest_row_per_key_across_compactions(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-    pick = latest_by_version(["k"])
-    batches = [
-        [("a", 1), ("b", 1), (None, 1)],
-        [("b", 2)],
-        [("c", 3), (None, 3)],
-        [("c", 3), (None, 3)],  # the same batch again, as after a restart
-        [("a", 5)],
-    ]
-    expected = {}
-    for i, rows in enumerate(batches):
-        merge_changes(store, "t", spark.createDataFrame(rows, "k string, v int"), pick, compact_every=2)
+def test_the_newest_row_of_each_key_is_read(spark, scratch):
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("b", None)], [("c", 3), (None, 3)], [("a", 5)]]
+    path, expected = f"{scratch}/t", {}
+    start_updates(spark, path, spark.createDataFrame([], "k string, v int").schema, "at")
+    assert newest_rows(spark.read.parquet(path), ["k"], "at").count() == 0
+    for number, rows in enumerate(batches):
+        for _ in range(1 + number % 2):  # every other batch is written again, as after a restart
+            add_updates(spark.createDataFrame(rows, "k string, v int"), path, "at", number)
         expected.update(dict(rows))
-        assert _rows(current_rows(store, "t", pick)) == sorted(expected.items(), key=_order)
-        assert store.change_count("t") < 2
-    assert current_rows(store, "t", pick).columns == ["k", "v"]
-
-
-def test_a_base_cut_short_before_its_marker_reads_the_same(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-    pick = latest_by_version(["k"])
-    merge_changes(store, "t", spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), pick)
-    merge_changes(store, "t", spark.createDataFrame([("a", 2)], "k string, v int"), pick)
-    # A compaction stopped after Spark's commit but before the base marker: one more change set of current rows.
-    current = current_rows(store, "t", pick)
-    store.add_changes(current, "t")
-    assert _rows(current_rows(store, "t", pick)) == [("a", 2), ("b", 1)]
+        got = newest_rows(spark.read.parquet(path), ["k"], "at")
+        assert got.columns == ["k", "v"] and got.count() == len(expected) and {r.k: r.v for r in got.collect()} == expected
 
 
 def test_an_uncommitted_version_is_never_read(spark, scratch):
@@ -54,36 +32,45 @@ def test_an_uncommitted_version_is_never_read(spark, scratch):
     assert store.read("t").count() == 3
 
 
-def _split_copy(spark, src: str, dst: str, table: str, files: int = 3) -> None:
-    """The table's rows written again as several files under ``dst``, so a stream reads them in several batches."""
-    spark.read.parquet(f"{src}/{table}.parquet").repartition(files).write.parquet(f"{dst}/{table}.parquet")
-
-
-def _same_rows(a, b) -> None:
-    assert sorted(a.columns) == sorted(b.columns)
-    b = b.select(*a.columns)
-    assert a.exceptAll(b).count() == 0
-    assert b.exceptAll(a).count() == 0
-
-
-def test_streams_over_several_batches_equal_the_batch_jobs(spark, odd, scratch):
-    from cohortlab.plans import jobs
-    from cohortlab.streaming import streams
-
-    for table in ("daily_payments", "chargebacks", "case_actions"):
-        _split_copy(spark, odd, scratch, table)
-    _same_rows(streams.stream_daily_volume(spark, scratch), jobs.seller_daily_volume(spark, odd))
-    _same_rows(streams.stream_daily_chargebacks(spark, scratch), jobs.daily_chargebacks(spark, odd))
-    _same_rows(streams.stream_case_actions_upsert(spark, scratch), jobs.case_actions_current(spark, odd))
-
-
-def test_test_arm_stream_over_several_batches_equals_the_batch_job(spark, odd, scratch):
-    from cohortlab.plans import jobs
-    from cohortlab.streaming import streams
-
-    _split_copy(spark, odd, scratch, "audit_log")
-    _split_copy(spark, odd, scratch, "credit_cases", files=1)
-    _same_rows(streams.stream_tagged_cohort(spark, scratch), jobs.tagged_cohort(spark, odd))
+@pytest.mark.parametrize(
+    ("stream", "job", "streamed", "static"),
+    [
+        ("stream_daily_volume", "seller_daily_volume", "daily_payments", ()),
+        ("stream_daily_chargebacks", "daily_chargebacks", "chargebacks", ()),
+        ("stream_case_actions_upsert", "case_actions_current", "case_actions", ()),
+        ("stream_tagged_cohort", "tagged_cohort", "audit_log", ("credit_cases", "prior_test_cases", "case_actions")),
+        ("stream_case_volume_windows", "case_volume_windows", "daily_payments", ("audit_log", "credit_cases", "prior_test_cases", "case_actions")),
+    ],
+)
+def test_a_stopped_stream_goes_on_with_the_files_added_since(spark, odd, scratch, stream, job, streamed, static):
+    for table in static:
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    rows = spark.read.parquet(f"{odd}/{streamed}.parquet")
+    late = F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == 0
+    for part in (rows.where(~late).repartition(2), rows.where(late)):
+        part.write.mode("append").parquet(f"{scratch}/{streamed}.parquet")
+        got, want = getattr(streams, stream)(spark, scratch), getattr(jobs, job)(spark, scratch)
+        assert got.columns == want.columns and same_rows(got.collect(), want.collect())
+
+
+def test_the_stored_test_arm_is_right_after_every_batch(spark, scratch):
+    # comments made up for the test: case 1 enters the arm and leaves it, case 2 enters late, then an excluded row without a case empties the arm
+    batches = [
+        ([(1, 1, "S1", "#scorecard", "queue"), (2, 2, "S2", "fine", None)], {1}),
+        ([(3, 1, None, "moved", "late_rule"), (4, 2, None, "#ScoreCard", None)], {2}),
+        ([(5, None, None, None, "late_rule")], set()),
+    ]
+    spark.createDataFrame([], "case_id long, user_token string, original_case_type string, created_at timestamp_ntz").write.parquet(f"{scratch}/credit_cases.parquet")
+    for rows, members in batches:
+        events = spark.createDataFrame(rows, "audit_id long, case_id long, target_token string, comment_text string, from_value string")
+        events = events.withColumn("created_at", F.lit("2023-03-01 10:00:00").cast("timestamp_ntz"))
+        events.coalesce(1).write.mode("append").parquet(f"{scratch}/audit_log.parquet")
+        assert {r.case_id for r in streams.stream_tagged_cohort(spark, scratch).collect()} == members
+    updates = spark.read.parquet(f"{streams.stream_home(spark, 'tagged_cohort', scratch)}/updates")
+    cases = spark.read.parquet(f"{scratch}/credit_cases.parquet")
+    for number, (_, members) in enumerate(batches):
+        arm = streams.stored_test_arm(updates.where(F.col(streams.BATCH) <= number), cases)
+        assert {r.case_id for r in arm.collect()} == members
 
 
 def test_work_folder_is_the_sessions_checkpoint_folder(spark):
