@@ -50,9 +50,11 @@ def _last_served(queue: DataFrame) -> DataFrame:
 
     Every source is served evenly from time 0 to 1 at least, so equal slices of
     time hold about equal numbers of documents.  Each slice is sorted by itself
-    and its running sum starts from the total of the slices before.
+    and its running sum starts from the total of the slices before.  Documents
+    without words add nothing and are left out; if there are no others, so is
+    the last document (null).
     """
-    times = queue.select("source", "size", "budget", "slices", F.explode("finish").alias("at")).withColumn("slice", F.floor(F.col("at") * F.col("slices")))
+    times = queue.where("size > 0").select("source", "size", "budget", "slices", F.explode("finish").alias("at")).withColumn("slice", F.floor(F.col("at") * F.col("slices")))
     before = times.groupBy("slice").agg(F.sum("size").alias("words"))
     before = before.select(F.col("slice").alias("slice_"), (F.sum("words").over(Window.orderBy("slice")) - F.col("words")).alias("before"))
     order = Window.partitionBy("slice").orderBy("at", "source", F.col("size").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -87,11 +89,36 @@ def mix_sources(docs: DataFrame, size: Column, source: str = "source", key: str
         return placed.withColumn("served", served).withColumn("finish", finish)
 
     last = _last_served(queue(sizes))
-    taken = F.filter("finish", lambda at: F.struct(at.alias("at"), F.col("source").alias("source")) <= F.col("last"))
-    return queue(rows).crossJoin(F.broadcast(last)).select("row", "size", "source_size", "target", taken.alias("finish"))
+    taken = F.filter("finish", lambda at: F.coalesce(F.struct(at.alias("at"), F.col("source").alias("source")) <= F.col("last"), F.lit(True)))
+    return queue(rows).crossJoin(F.broadcast(last)).select("row", "size", "source_size", "target", taken.alias("finish"), "place", "buckets", "bucket", "served")
 
 
-def mixed_documents(docs: DataFrame, size: Column, **options) -> DataFrame:
-    """The mix itself: rows of ``docs`` with their repeats, range-sorted by virtual finish time."""
-    mix = mix_sources(docs, size, **options)
-    return mix.select("row", F.explode("finish").alias("at")).orderBy("at").select("row.*")
+def mixed_documents(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id", slice_rows: int = 1000, seed: int = 17, **options) -> DataFrame:
+    """The mix itself: rows of ``docs`` with their repeats, range-sorted by virtual finish time.
+
+    The mix is worked out on keys and sizes alone.  A source is served in the
+    order of its rows' places, so all that the rows themselves need is where
+    each slice of time begins in it.  They then go to their slices, the only
+    time that they are shuffled, and are sorted there.  Rows that are equal in
+    key, source and size are taken together where a slice or the mix ends.
+    """
+    mix = settle(mix_sources(docs.select(key, source, size.alias("size")), F.col("size"), source, key, seed=seed, **options).select(F.col(f"row.{source}").alias("of"), "size", "source_size", "target", "finish", "place", "buckets", "bucket", "served"))
+    slices = max(1, mix.count() // slice_rows)
+    # the documents of a source without words all finish at time 0; they get slices of their own before the others
+    when = F.when(F.col("source_size") == 0, -1 - F.col("bucket")).otherwise(F.floor(F.col("at") * slices))
+    served = mix.select("*", F.posexplode("finish").alias("turn", "at")).withColumn("slice", when)
+    cuts = served.groupBy("of", "bucket", "turn", "slice").agg(F.min(F.struct("place", (F.col("served") - F.col("size")).alias("before"))).alias("first"), F.max("place").alias("end"))
+    turns = cuts.groupBy("of", "bucket", "turn").agg(F.collect_list(F.struct("slice", "first.place", "first.before")).alias("starts"), F.max("end").alias("end"))
+    table = turns.groupBy(F.col("of").alias("of_"), F.col("bucket").alias("bucket_")).agg(F.collect_list(F.struct("turn", "starts", "end")).alias("turns"))
+    sources = mix.groupBy("of").agg(*(F.first(c).alias(c) for c in ("source_size", "target", "buckets")))
+
+    place = F.xxhash64(F.lit(seed), F.col(key), F.col(source), size)
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), size.alias("size"), place.alias("place"))
+    found = _bucketed(rows, sources).join(table, F.col("of").eqNullSafe(F.col("of_")) & (F.col("bucket") == F.col("bucket_")))
+    reached = F.filter("turns", lambda t: F.col("place") <= t.end)
+    start = F.transform(reached, lambda t: F.struct(t.turn.alias("turn"), F.array_max(F.filter(t.starts, lambda s: s.place <= F.col("place"))).alias("start")))
+    each = found.select("row", "source", "size", "place", "bucket", "source_size", "target", F.explode(start).alias("x")).where("x.start is not null")
+    dealt = each.select("*", "x.turn", "x.start.slice", "x.start.before").drop("x").repartitionByRange("slice")
+    so_far = F.sum("size").over(Window.partitionBy("slice", "source", "bucket", "turn").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    at = (F.col("turn") * F.col("source_size") + F.col("before") + so_far) / F.greatest("target", F.lit(1e-9))
+    return dealt.withColumn("at", at).sortWithinPartitions("slice", "at").select("row.*")

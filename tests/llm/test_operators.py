@@ -197,6 +197,27 @@ def test_mix_ends_where_the_budget_of_all_sources_is_spent(spark):
         assert abs(sum(len(r.finish) * r["size"] for r in mix) - words) <= 10
 
 
+def test_mixed_documents_come_in_the_order_of_their_finish_times(spark, empty, tmp_path):
+    rng = random.Random(13)
+    rows = [(i, None, s, "x", 0 if s == "d" else rng.randint(0, 30)) for i, s in enumerate(rng.choices(["a", "b", None, "d"], [60, 20, 15, 5], k=3000))]
+    table = spark.createDataFrame(rows, DOCS)
+    options = {"bucket_rows": 200, "share": 1.2}
+    mix = mixing.mix_sources(table, F.col("size"), **options).select("row.doc_id", F.explode("finish").alias("at"))
+    times = {}
+    for r in mix.collect():
+        times.setdefault(r.doc_id, []).append(r.at)
+    mixing.mixed_documents(table, F.col("size"), slice_rows=100, **options).write.parquet(f"{tmp_path}/mix")
+    stored = spark.read.parquet(f"{tmp_path}/mix")
+    assert stored.columns == table.columns
+    got = [r.doc_id for r in stored.select("doc_id", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at")).orderBy("file", "at").collect()]
+    assert sorted(got) == sorted(i for i, own in times.items() for _ in own)
+    seen: dict = {}
+    order = [times[i][seen.setdefault(i, []).append(1) or len(seen[i]) - 1] for i in got]
+    assert order == sorted(order)
+    assert mixing.mixed_documents(empty, F.col("size")).count() == 0
+    assert mixing.mixed_documents(table.where("source = 'd'"), F.col("size")).select("doc_id").distinct().count() == sum(r[2] == "d" for r in rows)
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(8)
     sounds = {"aa": ["tha", "ing", "ow", "er"], "bb": ["zio", "ne", "lla", "qua"], "cc": ["sch", "ung", "ein", "ß"]}
