@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.functions import DOLLARS, any_presence_flag, calendar_date, calendar_day_diff
-from cohortlab.operators.cohorts import control_match, rule_match
+from cohortlab.operators.cohorts import control_match, membership_flag, rule_match
 from cohortlab.operators.windows import CHARGEBACKS, PAYMENTS, pre_post_windows
 
 # A case's milestones and the step each one stands for; steps at the same instant keep this order.
@@ -126,3 +126,36 @@ def review_outcome_study(
     return around.groupBy("case_type", "rule_flagged", "outcome", "acted").agg(
         F.count("*").alias("cases"), *[F.sum(c).cast(DOLLARS).alias(name) for c, name in sums.items()]
     )
+
+
+def review_backlog(case_actions: DataFrame, rule_cases: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Open cases per day, apart for those that the test rule made (``rule_cases``) and the others, and how old they are.
+
+    ``case_actions`` holds one row per case.  A case is open from the date it
+    was created to the day before it was closed; a case closed before it was
+    created is left out.  Cases are never spread over their days: each adds to
+    the day it opens, the day it turns 31 days old and the day it closes, and
+    the days' totals are summed up, a row per day at most.
+    """
+    made, shut = calendar_date("case_created_at"), calendar_date("case_closed_at")
+    flagged = membership_flag(case_actions, rule_cases, "case_id", "rule_made")
+    cases = flagged.select("rule_made", made.alias("made"), shut.alias("shut")).where("made is not null and (shut is null or shut >= made)")
+    born, old = F.datediff("made", F.lit("1970-01-01").cast("date")).cast("long"), F.date_add("made", 31)
+
+    def event(day: Column, opened: int, closed: int, aged: int | Column) -> Column:
+        change = opened - closed
+        counts = {"opened": opened, "closed": closed, "open_cases": change, "open_over_30d": aged}
+        return F.struct(day.alias("day"), *(F.lit(n).cast("long").alias(c) for c, n in counts.items()), (born * change).alias("born"))
+
+    turned_old = F.col("shut").isNull() | (F.col("shut") > old)
+    events = F.array(event(F.col("made"), 1, 0, 0), event(F.when(turned_old, old), 0, 0, 1), event(F.col("shut"), 0, 1, F.when(turned_old, -1).otherwise(0)))
+    sums = ["opened", "closed", "open_cases", "open_over_30d", "born"]
+    daily = cases.select("rule_made", F.inline(events)).where("day is not null").groupBy("rule_made", "day").agg(*(F.sum(c).alias(c) for c in sums))
+    span = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    grid = case_actions.sparkSession.range(2).select(F.col("id").cast("int").alias("rule_made"), F.explode(span).alias("day"))
+    known = grid.join(daily, ["rule_made", "day"], "full").fillna(0, sums)
+    so_far = Window.partitionBy("rule_made").orderBy("day")
+    running = known.withColumns({c: F.sum(c).over(so_far) for c in sums[2:]}).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    today = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    age = today - F.col("born") / F.nullif(F.col("open_cases"), F.lit(0))
+    return running.select("day", "rule_made", *sums[:4], age.alias("mean_age_days"))

@@ -168,6 +168,43 @@ def diff_in_diff_effects(case_study: DataFrame, request_study: DataFrame, cfg: S
     return cases.unionByName(requests)
 
 
+def _effects_between(study: DataFrame, groups: dict[str, Column], comparisons: list[tuple[str, str]], cfg: StudyConfig) -> DataFrame:
+    """First mean change minus second mean change of each pair of groups, with its standard error, from one aggregate row."""
+    pairs = metric_pairs(cfg)
+    aggs = [F.count(F.when(member, 1)).alias(f"n_{g}") for g, member in groups.items()]
+    for m, n, pre, post in pairs:
+        for g, member in groups.items():
+            change = F.when(member, (F.col(post) - F.col(pre)).cast("double"))
+            aggs += [F.avg(change).alias(f"mean_{g}_{m}_{n}"), F.var_samp(change).alias(f"var_{g}_{m}_{n}")]
+
+    def squared_error(group: str, m: str, n: int) -> Column:
+        return F.col(f"var_{group}_{m}_{n}") / F.nullif(F.col(f"n_{group}"), F.lit(0))
+
+    items = [
+        F.struct(
+            F.lit(f"{a}_vs_{b}").alias("comparison"), F.lit(m).alias("measure"), F.lit(n).cast("int").alias("horizon"),
+            F.col(f"n_{a}").alias("first_sellers"), F.col(f"n_{b}").alias("second_sellers"),
+            (F.col(f"mean_{a}_{m}_{n}") - F.col(f"mean_{b}_{m}_{n}")).alias("effect"),
+            F.sqrt(squared_error(a, m, n) + squared_error(b, m, n)).alias("standard_error"),
+        )
+        for a, b in comparisons
+        for m, n, _, _ in pairs
+    ]
+    return _sellers(study).agg(*aggs).select(F.inline(F.array(*items)))
+
+
+def study_group_effects(case_study: DataFrame, request_study: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Money effects between cases picked by the rule, by hand and not at all, and between the two kinds of requests.
+
+    A group without sellers has no effect, one with a single seller no error.
+    """
+    is_test, by_rule = F.col("case_type") == "test", F.col("rule_flagged") == 1
+    cases = {"rule": is_test & by_rule, "manual": is_test & (F.col("rule_flagged") == 0), "control": F.col("case_type") == "control"}
+    requests = {"delayed": F.col("ssp_request_type") == "delayed_freeze", "optional": F.col("ssp_request_type") == "optional"}
+    picked = _effects_between(case_study, cases, [("rule", "control"), ("manual", "control"), ("rule", "manual")], cfg)
+    return picked.unionByName(_effects_between(request_study, requests, [("delayed", "optional")], cfg))
+
+
 def without_largest(study: DataFrame, value: str, share: float = 0.01) -> DataFrame:
     """The study's sellers without the ``share`` of each arm (rounded down) that has the greatest ``value``.
 
@@ -349,10 +386,6 @@ def stratified_sample(case_study: DataFrame, fraction: float = 0.1, seed: int =
     return keys.where(u < fraction).select(F.col("case_type").alias("sample_arm"), "user_token", "case_type")
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
 def repeat_case_rates(case_flags: DataFrame, credit_cases: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per arm: sellers, and how many of them got another credit case within each horizon after their study case.
 

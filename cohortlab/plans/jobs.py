@@ -380,6 +380,11 @@ def diff_in_diff_effects(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return summaries.diff_in_diff_effects(*_both_studies(spark, data_dir, cfg), cfg)
 
 
+def study_group_effects(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Effects between rule, manual and control cases, and between delayed-freeze and optional requests."""
+    return summaries.study_group_effects(*_both_studies(spark, data_dir, cfg), cfg)
+
+
 def monthly_arm_rates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     return summaries.monthly_arm_rates(_case_feed_job(spark, data_dir, cfg, windows.PAYMENTS))
 
@@ -468,6 +473,14 @@ def review_outcome_study(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return reviews.review_outcome_study(*cases, read_input(spark, data_dir, "case_outcomes"), facts_of.daily_payments, facts_of.chargebacks, cfg)
 
 
+def review_backlog(
+    spark: SparkSession, data_dir: str, first_day: str = "2023-01-01", last_day: str = "2024-06-30", cfg: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """How many cases were open each day and how old they were, to see whether the rule's cases swamp the reviewers."""
+    i = _inputs(spark, data_dir, "case_actions", "credit_cases")
+    return reviews.review_backlog(outcomes.latest_per_case(i.case_actions), cohorts.rule_flagged_case_ids(i.credit_cases, cfg), first_day, last_day)
+
+
 def casing_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a rule on yearly volume and profit would have found the sellers that lost money afterwards."""
     i = _inputs(spark, data_dir, "daily_payments", "daily_profit", "chargebacks", "credit_cases")

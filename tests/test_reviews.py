@@ -10,6 +10,7 @@ from builders import action, day, table, ts
 from cohortlab.operators import backtests, models, reviews, summaries
 from cohortlab.operators.outcomes import latest_per_case
 from cohortlab.plans import jobs
+from cohortlab.sources.tables import load_inputs
 
 
 def _opened(case_id, on, kind="rule_test"):
@@ -133,3 +134,31 @@ def test_triage_learns_from_earlier_disputes_only(spark):
     late = models.triage_cases(case_rows, reasons, pay, disputes("2023-06-01 00:00:00"))
     assert late.select("dispute_rate_180d").distinct().count() == 1
     assert {r.score for r in models.score_triage(late.limit(3), None).collect()} == {0.5}
+
+
+def test_backlog_equals_a_count_of_every_day(spark, odd):
+    got = {(r.day, r.rule_made): tuple(r)[2:] for r in jobs.review_backlog(spark, odd).collect()}
+    i = load_inputs(spark, odd, ("case_actions", "credit_cases"))
+    by_rule = {r.case_id for r in i.credit_cases.where("original_case_type like '%rule_test%'").collect()}
+    cases = [(int(r.case_id in by_rule), r.case_created_at.date(), r.case_closed_at and r.case_closed_at.date()) for r in latest_per_case(i.case_actions).collect() if r.case_created_at]
+    cases = [c for c in cases if c[2] is None or c[2] >= c[1]]
+    assert len(got) == 2 * 547
+    for (day, rule), (opened, closed, still, old, age) in got.items():
+        ages = [(day - made).days for r, made, shut in cases if r == rule and made <= day and (shut is None or shut > day)]
+        assert (opened, closed) == (sum(c[:2] == (rule, day) for c in cases), sum((c[0], c[2]) == (rule, day) for c in cases))
+        assert (still, old) == (len(ages), sum(a > 30 for a in ages)) and (age is None if not ages else abs(age - sum(ages) / len(ages)) < 1e-6)
+
+
+def test_group_effects_equal_means_and_errors_of_the_studies(spark, sf01):
+    got = {(r.comparison, r.measure, r.horizon): tuple(r)[3:] for r in jobs.study_group_effects(spark, sf01).collect()}
+    cases, requests = jobs.case_study(spark, sf01).toPandas(), jobs.request_study(spark, sf01).toPandas()
+    cases, requests = cases[cases.user_token.notna()], requests[requests.user_token.notna()]
+    test = cases[cases.case_type == "test"]
+    groups = {"rule": test[test.rule_flagged == 1], "manual": test[test.rule_flagged == 0], "control": cases[cases.case_type == "control"],
+              "delayed": requests[requests.ssp_request_type == "delayed_freeze"], "optional": requests[requests.ssp_request_type == "optional"]}
+    assert len(got) == 80
+    for (comparison, measure, n), (first_n, second_n, effect, error) in got.items():
+        column = {"cb": "cb_dllr_pmt_dt", "loss": "loss_dllr_pmt_dt"}.get(measure, f"{measure}_dllr")
+        a, b = ((g[f"post_{n}d_{column}"] - g[f"pre_{n}d_{column}"]).astype(float) for g in map(groups.get, comparison.split("_vs_")))
+        assert (first_n, second_n) == (len(a), len(b)) and effect == pytest.approx(a.mean() - b.mean(), abs=1e-6)
+        assert error == pytest.approx((a.var() / len(a) + b.var() / len(b)) ** 0.5)
