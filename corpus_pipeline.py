@@ -18,7 +18,11 @@ from cohortlab.sources.store import settle
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject.
+
+    Null and empty texts are scored like any other; repeated rows stay or go
+    together.  Without documents or labels of both sorts nothing is rejected.
+    """
     model = quality.fit_classifier(docs, read(spark, sf_dir, "labels").where(~held_out()), "quality")
     return docs.where(quality.class_probability(docs, model) >= GOOD_FROM)
 
@@ -47,7 +51,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document's pieces with their training sequence and place in it."""
+    """Token ids of every document's pieces with their training sequence and place in it.
+
+    Null texts are empty and give one piece, the end id; repeated rows are
+    packed each on its own; no documents give no rows.
+    """
     pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = settle(pieces.select(F.monotonically_increasing_id().alias("row"), "*"))
     return pieces.join(packing.place_pieces(pieces.select("row", "length")), "row").drop("row")
