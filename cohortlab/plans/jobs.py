@@ -9,13 +9,14 @@ what was written, read back.
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.config import DEFAULT_CONFIG, StudyConfig
-from cohortlab.operators import backtests, checks, cohorts, facts, models, outcomes, reviews, stats, summaries, windows
-from cohortlab.plans import studies
+from cohortlab.operators import backtests, checks, cohorts, facts, models, near_tags, outcomes, peers, reviews, stats, summaries, windows
+from cohortlab.plans import readouts, sharing, studies
 from cohortlab.sources import exports
 from cohortlab.sources.store import TableStore, input_tag, settle, shared_root
 from cohortlab.sources.tables import StudyInputs, load_inputs, read_input
@@ -79,6 +80,11 @@ def control_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.control_exclusion_report(i.credit_cases, i.audit_log, i.prior_test_cases)
 
 
+def mistyped_tag_cases(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cases that the study misses because the tag in their comments has a typing error."""
+    return near_tags.mistyped_tag_cases(_inputs(spark, data_dir, "audit_log").audit_log, cfg)
+
+
 def distinct_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = _inputs(spark, data_dir, "audit_log").audit_log
     return TableStore(spark).write(audit.dropDuplicates(["audit_id"]), "distinct_audit_rows")
@@ -444,6 +450,19 @@ def study_sensitivity(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     return studies.study_sensitivity(_inputs(spark, data_dir), cfg)
 
 
+def study_readout_history(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The study's effects as they were known at each month end, to see how early they were settled."""
+    return readouts.readout_history(_inputs(spark, data_dir), cfg=cfg)
+
+
+def never_cased_comparison(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each test seller beside all sellers of like volume that never had a case, over the same days."""
+    i = _inputs(spark, data_dir, *COHORT_TABLES, "daily_payments", "chargebacks")
+    flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)
+    study = studies.case_windows(flags, i, (windows.PAYMENTS, windows.CHARGEBACKS), replace(cfg, horizons=(peers.BEFORE,)))
+    return peers.never_cased_comparison(settle(study), i)
+
+
 # -- the review of cases ---------------------------------------------------------------------------
 def _cohort_and_actions(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> tuple[DataFrame, DataFrame]:
     """The cases of both arms, and the newest action row of every case."""
@@ -512,6 +531,13 @@ def ordered_case_list(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     return exports.ordered_export(rows, order, exports.new_folder(spark, f"ordered_case_list-{input_tag(data_dir)}"))
 
 
+def shareable_study_copy(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Writes the inputs without real tokens and free text, and returns the study's effects computed from that copy."""
+    folder = exports.new_folder(spark, f"shareable_study_copy-{input_tag(data_dir)}")
+    sharing.write_shareable_copy(_inputs(spark, data_dir), folder, cfg)
+    return diff_in_diff_effects(spark, folder, cfg).select("anchor", "measure", "horizon", "test_sellers", "control_sellers", "effect")
+
+
 # -- jobs that store tables ----------------------------------------------------------------------
 def cohort_build(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stores the four case-level stage tables and the seller-by-arm roll-up; returns the stored roll-up."""
