@@ -249,6 +249,16 @@ def test_near_vectors_find_planted_groups(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1005))
 
 
+def test_repeated_vectors_count_each_copy(spark):
+    # Two neighbours of 3000 and 2 copies, and one apart; the neighbours' groups are joined by a single link
+    near = [1.0, 0.1]
+    rows = [(i, [1.0, 0.0], 1) for i in range(10, 3010)] + [(5, near, 1), (9000, near, 1), (7, [0.0, 1.0], 1), (8, [1.0, 0.0], 2), (9, [1.0, 0.0], 2)]
+    got = {r.vec_id: tuple(r)[1:] for r in embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {**{i: (3001, 5, i == 5) for i, v, label in rows if label == 1 and i != 7}, 7: (0, 7, True), 8: (1, 8, True), 9: (1, 8, False)}
+    nothing = embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int"))
+    assert nothing.count() == 0
+
+
 def test_near_vectors_miss_few_links_among_many_cells(spark):
     # 12,000 vectors make 14 cells, of which each vector is compared in 3; most pairs are close to the threshold
     rng = np.random.default_rng(12)
