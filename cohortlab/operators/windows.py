@@ -134,17 +134,14 @@ def window_sums(
     horizons: tuple[int, ...],
     broadcast: bool,
     day_bounds: tuple[object, object] | None = None,
-    preaggregate: bool | None = None,
 ) -> DataFrame:
     """Sums in cents per distinct ``(user_token, _anchor_day)``, one column per window.
 
     ``anchors`` must hold distinct ``(user_token, _anchor_day)`` pairs with a
     non-NULL seller.  Pairs without any fact in reach are absent.  Facts are
     reduced to one row per seller and day before the join unless the anchors
-    are broadcast (``preaggregate`` overrides that; a stream must not
-    pre-aggregate, since its one stateful step is the final sum).
+    are broadcast.
     """
-    preaggregate = (not broadcast) if preaggregate is None else preaggregate
     max_h = max(horizons)
     lo = hi = None
     if day_bounds is not None and day_bounds[0] is not None:
@@ -152,10 +149,10 @@ def window_sums(
         hi = F.date_add(F.lit(day_bounds[1]).cast("date"), max_h + 1)
     measures = [m.name for f in feeds for m in f.measures]
     parts = [_feed_rows(df, feed, lo, hi) for feed, df in feeds.items()]
-    if preaggregate:
+    if not broadcast:
         parts = [_daily(p, [m.name for m in f.measures]) for p, f in zip(parts, feeds)]
     facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if preaggregate and len(parts) > 1:
+    if not broadcast and len(parts) > 1:
         facts = _daily(facts, measures)
 
     side = F.broadcast(anchors) if broadcast else anchors

@@ -10,9 +10,11 @@ deleted: older versions may still be read by running jobs, and pruning them
 is left to the storage retention policy.
 
 A table kept current by a stream or by loads is one plain Parquet folder to
-which each batch appends the rows that it changed, stamped with the batch's
-number; ``newest_rows`` reads each key's latest row.  Its owner can rewrite it
-with the newest rows alone whenever no stream runs on it.
+which each batch appends its rows, stamped with the batch's number: the new
+state of the keys that it changed, of which ``newest_rows`` reads the latest,
+or what it adds to each key, of which ``last_tries`` leaves out what was
+written twice.  Its owner can rewrite it with one row per key whenever no
+stream runs on it.
 
 The root comes from the caller or, by default, from the session's
 ``spark.checkpoint.dir``, the shared folder that every executor can reach.
@@ -112,7 +114,7 @@ class TableStore:
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Writes ``df`` as a new version of ``name`` and returns the stored rows, read back."""
         path = self._new_version(name)
-        writer = df.write.mode("error").format("parquet")
+        writer = df.write.mode("error").format("parquet").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
@@ -132,8 +134,8 @@ def start_updates(spark: SparkSession, path: str, schema: StructType, stamp: str
 
 
 def add_updates(rows: DataFrame, path: str, stamp: str, number: int) -> None:
-    """Appends the current state of the keys that changed, stamped with a number that grows from update to update."""
-    rows.withColumn(stamp, F.lit(number).cast("long")).write.mode("append").parquet(path)
+    """Appends the current state of the keys that changed, or what is added to them, stamped with a number that grows from update to update."""
+    rows.withColumn(stamp, F.lit(number).cast("long")).write.mode("append").option("compression", "zstd").parquet(path)
 
 
 def newest_rows(updates: DataFrame, keys: list[str], stamp: str) -> DataFrame:
@@ -144,3 +146,13 @@ def newest_rows(updates: DataFrame, keys: list[str], stamp: str) -> DataFrame:
     rest = [c for c in updates.columns if c not in (*keys, stamp)]
     newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), stamp).alias("_row"))
     return newest.select(*keys, "_row.*").select(*[c for c in updates.columns if c != stamp])
+
+
+def last_tries(updates: DataFrame, stamp: str, tried: str) -> DataFrame:
+    """The rows of each update's last try, without the stamp and the time of the try.
+
+    An update that was cut off, or repeated after a restart, thus counts once.
+    The tries are few, so they are broadcast and the rows stay where they are.
+    """
+    last = updates.groupBy(stamp).agg(F.max(tried).alias(tried))
+    return updates.join(F.broadcast(last), [stamp, tried]).drop(stamp, tried)

@@ -8,22 +8,27 @@ and every sink write is idempotent for a replayed micro-batch.
 * Deduplication keeps every seen key in streaming state
   (``dropDuplicates``) and appends to a file sink, which commits each batch
   exactly once through its own metadata log.
-* Aggregates (daily totals, per-case audit facts, window sums) run as
-  streaming aggregations in update mode with no watermark, so a late row for
-  an old day is never dropped: it updates that day's state.  Each batch's
-  updated groups carry full current values and are appended, with the batch's
-  number, to one Parquet table; a read takes each key's newest row.  A batch
-  thus writes only its own rows, and a batch written twice counts once.
+* Daily totals and window sums keep no streaming state, since sums can be
+  added up later: each batch is summed on its own and its sums are appended,
+  with the batch's number, to one Parquet table.  A read adds up each key's
+  rows, so a late row for an old day updates that day, memory doesn't grow
+  with the days stored, and a batch written twice counts once.
+* Per-case audit facts run as a streaming aggregation in update mode with no
+  watermark.  Each batch's updated cases carry full current values and are
+  appended in the same way; a read takes each case's newest row.
 * Case action loads are appended the same way; the current row of a case is
   the one with the greatest ``loaded_at``, so an older or repeated load never
   replaces a newer one.
 
-State grows with the number of keys (audit ids, seller-days, cases); on a
-cluster the RocksDB state store provider is the intended backend.
+State grows with the number of audit ids and cases; on a cluster the RocksDB
+state store provider is the intended backend.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +36,7 @@ from cohortlab.config import DEFAULT_CONFIG, StudyConfig
 from cohortlab.functions import calendar_date, cents_to_dollars
 from cohortlab.operators import cohorts, outcomes, windows
 from cohortlab.plans import studies
-from cohortlab.sources.store import add_updates, input_tag, newest_rows, shared_root, start_updates
+from cohortlab.sources.store import add_updates, input_tag, last_tries, newest_rows, shared_root, start_updates
 from cohortlab.sources.tables import INPUT_SCHEMAS, conform, load_inputs, read_input
 
 
@@ -54,24 +59,34 @@ def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_root(spark)}/cohortlab-streams/{job}-{input_tag(data_dir)}"
 
 
-BATCH = "_batch"
+BATCH, TRIED = "_batch", "_tried_at"
 
 
 def stored_updates(rows: DataFrame, home: str, mode: str = "update") -> DataFrame:
     """Appends what every micro-batch of ``rows`` changed to the job's table until all input is read; returns the table."""
     spark, path = rows.sparkSession, f"{home}/updates"
     start_updates(spark, path, rows.schema, BATCH)
-    query = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .foreachBatch(lambda batch, number: add_updates(batch, path, BATCH, number))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(rows, home, mode, lambda batch, number: add_updates(batch, path, BATCH, number))
     return spark.read.parquet(path)
 
 
+def stored_sums(rows: DataFrame, home: str, summed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Appends the sums of every micro-batch of ``rows`` to the job's table until all input is read; returns those of all batches."""
+    def timed(batch: DataFrame) -> DataFrame:
+        return summed(batch).withColumn(TRIED, F.lit(time.time_ns()))
+
+    spark, path = rows.sparkSession, f"{home}/sums"
+    start_updates(spark, path, timed(rows).schema, BATCH)
+    _run(rows, home, "append", lambda batch, number: add_updates(timed(batch), path, BATCH, number))
+    return last_tries(spark.read.parquet(path), BATCH, TRIED)
+
+
+def _run(rows: DataFrame, home: str, mode: str, store: Callable[[DataFrame, int], None]) -> None:
+    """Hands every micro-batch with its number to ``store`` until all input is read."""
+    query = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{home}/checkpoint").foreachBatch(store).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 # -- deduplication --------------------------------------------------------------------
 def stream_audit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends each audit event once, at its first arrival, to a deduplicated audit table."""
@@ -92,25 +107,30 @@ def stream_audit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- daily totals ------------------------------------------------------------------------
 def stream_daily_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps chargeback and loss dollars per seller and payment day current, late payment days included."""
-    sums = (
-        stream_input(spark, data_dir, "chargebacks")
-        .where(F.col("payment_created_at").isNotNull())
-        .groupBy("user_token", calendar_date("payment_created_at").alias("pmt_date"))
-        .agg(F.sum("chargeback_cents").alias("cb"), F.sum("loss_cents").alias("loss"))
-        .select("user_token", "pmt_date", cents_to_dollars("cb").alias("cb_dllr"), cents_to_dollars("loss").alias("loss_dllr"))
-    )
-    return newest_rows(stored_updates(sums, stream_home(spark, "daily_chargebacks", data_dir)), ["user_token", "pmt_date"], BATCH)
+    day = ["user_token", "pmt_date"]
+
+    def day_sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("user_token", calendar_date("payment_created_at").alias("pmt_date")).agg(F.sum("chargeback_cents").alias("cb"), F.sum("loss_cents").alias("loss"))
+
+    rows = stream_input(spark, data_dir, "chargebacks").where(F.col("payment_created_at").isNotNull())
+    stored = stored_sums(rows, stream_home(spark, "daily_chargeback_sums", data_dir), day_sums)
+    return stored.groupBy(*day).agg(cents_to_dollars(F.sum("cb")).alias("cb_dllr"), cents_to_dollars(F.sum("loss")).alias("loss_dllr"))
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps per-seller daily volume and distinct unit counts current from the unit-level feed.
 
-    The state has a row per seller, day and unit, so none of its rows grows
-    with a seller's units; units are counted when the stored table is read.
+    The stored table has a row per seller, day and unit of each batch, so no
+    row grows with a seller's units; units are counted when it is read.  That
+    takes one shuffle, because a day's rows are brought together first.
     """
-    units = stream_input(spark, data_dir, "daily_payments").groupBy("user_token", "payment_date", "unit_token").agg(F.sum("gpv_cents").alias("cents"))
-    stored = newest_rows(stored_updates(units, stream_home(spark, "daily_volume", data_dir)), ["user_token", "payment_date", "unit_token"], BATCH)
-    return stored.groupBy("user_token", "payment_date").agg(F.count("unit_token").alias("units"), cents_to_dollars(F.sum("cents")).alias("gpv_dllr"))
+    day = ["user_token", "payment_date"]
+
+    def unit_sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*day, "unit_token").agg(F.sum("gpv_cents").alias("cents"))
+
+    stored = stored_sums(stream_input(spark, data_dir, "daily_payments"), stream_home(spark, "daily_volume_sums", data_dir), unit_sums)
+    return stored.repartition(*day).groupBy(*day).agg(F.count_distinct("unit_token").alias("units"), cents_to_dollars(F.sum("cents")).alias("gpv_dllr"))
 
 
 # -- current case actions -------------------------------------------------------------------
@@ -156,17 +176,20 @@ def stream_tagged_cohort(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 def stream_case_volume_windows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keeps each cohort row's before/after volume sums current as payment rows stream in.
 
-    The case outcome flags are a static table; the stream is joined to their
+    The case outcome flags are a static table; each batch is joined to their
     distinct (seller, anchor day) pairs (broadcast when their count is
-    within the broadcast limit) and summed per pair in update mode.  The
-    result is the flags left-joined to the stored sums, so sellers without
-    payments keep zero rows.
+    within the broadcast limit) and summed per pair.  The result is the flags
+    left-joined to the stored sums, so sellers without payments keep zero rows.
     """
     i = load_inputs(spark, data_dir, ("audit_log", "credit_cases", "prior_test_cases", "case_actions"))
     flags = outcomes.case_outcome_flags(studies.build_population(i, cfg).rollup)
     flags, pairs, small, _ = windows.plan_anchors(flags, "case_created_at", cfg)
-    feeds = {windows.PAYMENTS: stream_input(spark, data_dir, "daily_payments")}
-    # The banded join runs per micro-batch; the aggregate over it is the streaming state.
-    sums = windows.window_sums(pairs, feeds, cfg.horizons, broadcast=small, preaggregate=False)
-    updates = stored_updates(sums, stream_home(spark, "case_volume_windows", data_dir))
-    return windows.with_sums(flags, "case_created_at", newest_rows(updates, [windows.KEY, windows.ANCHOR_DAY], BATCH), feeds, cfg)
+
+    def pair_sums(batch: DataFrame) -> DataFrame:
+        return windows.window_sums(pairs, {windows.PAYMENTS: batch}, cfg.horizons, broadcast=small)
+
+    payments = stream_input(spark, data_dir, "daily_payments")
+    stored = stored_sums(payments, stream_home(spark, "case_volume_window_sums", data_dir), pair_sums)
+    keys = [windows.KEY, windows.ANCHOR_DAY]
+    sums = stored.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in stored.columns if c not in keys])
+    return windows.with_sums(flags, "case_created_at", sums, {windows.PAYMENTS: payments}, cfg)

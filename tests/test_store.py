@@ -1,11 +1,13 @@
 """Stored tables: atomic versions, tables that grow by updates, and the streams that keep them current."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
 from cohortlab.plans import jobs
-from cohortlab.sources.store import TableStore, add_updates, newest_rows, start_updates
+from cohortlab.sources.store import TableStore, add_updates, last_tries, newest_rows, start_updates
 from cohortlab.streaming import streams
 
 
@@ -22,6 +24,21 @@ def test_the_newest_row_of_each_key_is_read(spark, scratch):
         assert got.columns == ["k", "v"] and got.count() == len(expected) and {r.k: r.v for r in got.collect()} == expected
 
 
+def test_only_the_last_try_of_each_update_counts(spark, scratch):
+    path = f"{scratch}/t"
+    for number, tried, rows in ((0, 10, [("a", 1)]), (0, 11, [("a", 1), (None, 2)]), (1, 12, [("a", 5)])):
+        add_updates(spark.createDataFrame(rows, "k string, v int").withColumn("tried", F.lit(tried)), path, "at", number)
+    got = last_tries(spark.read.parquet(path), "at", "tried")
+    assert got.columns == ["k", "v"] and sorted(map(tuple, got.collect()), key=str) == [("a", 1), ("a", 5), (None, 2)]
+
+
+@pytest.mark.parametrize("job", ["daily_volume", "daily_chargebacks", "case_volume_windows"])
+def test_streamed_sums_keep_no_state_in_memory(spark, odd, monkeypatch, scratch, job):
+    monkeypatch.setattr(streams, "stream_home", lambda *_: f"{scratch}/home")
+    assert getattr(streams, f"stream_{job}")(spark, odd).count() > 0
+    assert os.path.isdir(f"{scratch}/home/checkpoint/commits") and not os.path.exists(f"{scratch}/home/checkpoint/state")
+
+
 def test_an_uncommitted_version_is_never_read(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     store.write(spark.range(3).withColumn("v", F.lit(1)), "t")
