@@ -138,23 +138,19 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def duplicate_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Distinct rows, extra copies and the largest copy count of one table."""
-    return row_copies(df).agg(
+def duplicate_profile(counted: DataFrame, table_name: str) -> DataFrame:
+    """Distinct rows, extra copies and the largest copy count of one table, from its ``row_copies``."""
+    return counted.agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("extra_copies"),
         F.max("_copies").alias("max_copies"),
     ).select(F.lit(table_name).alias("table_name"), "distinct_rows", "extra_copies", "max_copies")
 
 
-def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The table with repeats removed, and the removed copies (each extra copy once)."""
-    counted = row_copies(df)
-    kept = counted.select(*df.columns)
-    extra = counted.where(F.col("_copies") > 1).select(
-        *df.columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
-    ).drop("_copy")
-    return kept, extra
+def removed_copies(counted: DataFrame) -> DataFrame:
+    """The rows that ``row_copies`` left out: each extra copy once."""
+    extra = counted.where(F.col("_copies") > 1).withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
+    return extra.drop("_copies", "_copy")
 
 
 def top_sellers_by_rows(df: DataFrame, table_name: str, k: int = 20) -> DataFrame:

@@ -190,17 +190,21 @@ def fact_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles repeats in each fact table and stores each table deduplicated, with its removed copies."""
+    """Profiles repeats in each fact table and stores each table deduplicated, with its removed copies.
+
+    Each stored row has the number of times it occurred as ``_copies``.  The
+    profile and the removed copies are taken from there, so a fact table is
+    grouped and written only once.
+    """
     from functools import reduce
 
     store = TableStore(spark)
     i = _inputs(spark, data_dir, "daily_payments", "chargebacks", "daily_profit")
     profiles = []
     for name in ("daily_payments", "chargebacks", "daily_profit"):
-        kept, extra = facts.split_repeats(i.table(name))
-        store.write(kept, f"deduplicated/{name}")
-        store.write(extra, f"quarantine/{name}_copies")
-        profiles.append(facts.duplicate_profile(i.table(name), name))
+        counted = store.write(facts.row_copies(i.table(name)), f"deduplicated/{name}")
+        store.write(facts.removed_copies(counted), f"quarantine/{name}_copies")
+        profiles.append(facts.duplicate_profile(counted, name))
     return reduce(DataFrame.unionByName, profiles)
 
 

@@ -1,5 +1,6 @@
 """Stored tables: atomic versions, tables that grow by updates, and the streams that keep them current."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from cohortlab.plans import jobs
 from cohortlab.sources.store import TableStore, add_updates, last_tries, newest_rows, start_updates
+from cohortlab.sources.tables import INPUT_SCHEMAS
 from cohortlab.streaming import streams
 
 
@@ -39,6 +41,20 @@ def test_streamed_sums_keep_no_state_in_memory(spark, odd, monkeypatch, scratch,
     assert os.path.isdir(f"{scratch}/home/checkpoint/commits") and not os.path.exists(f"{scratch}/home/checkpoint/state")
 
 
+def test_repeats_are_counted_from_the_stored_tables(spark, scratch):
+    for name in ("daily_payments", "chargebacks", "daily_profit"):
+        empty = spark.createDataFrame([], INPUT_SCHEMAS[name])
+        day = dt.date(2023, 1, 1)
+        rows = [("A", day, "u", 5)] * 3 + [("A", day, None, 5)] * 2 + [("B", day, "u", None)] if name == "daily_payments" else []
+        empty.union(spark.createDataFrame(rows, INPUT_SCHEMAS[name])).write.parquet(f"{scratch}/{name}.parquet")
+    got = jobs.duplicate_fact_rows(spark, scratch)
+    assert {tuple(r) for r in got.collect()} == {("daily_payments", 3, 3, 3), ("chargebacks", 0, None, None), ("daily_profit", 0, None, None)}
+    assert not [f for f in got.inputFiles() if scratch in f]  # the inputs are not grouped again
+    store = TableStore(spark)
+    assert store.read("deduplicated/daily_payments").count() == 3
+    assert sorted(r.unit_token or "" for r in store.read("quarantine/daily_payments_copies").collect()) == ["", "u", "u"]
+
+
 def test_an_uncommitted_version_is_never_read(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     store.write(spark.range(3).withColumn("v", F.lit(1)), "t")
