@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +40,23 @@ def never_cased_days(inputs: StudyInputs) -> DataFrame:
     return sellers.join(cased.where("user_token is not null").distinct(), "user_token", "left_anti").select("days")
 
 
-def _band_sums(anchors: np.ndarray, rows: int = 1000) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Sums sellers by anchor day and volume band; every seller counts once for each anchor day."""
+def _band_sums(anchors: np.ndarray, rows: int = 1000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums sellers by anchor day and volume band; every seller counts once for each anchor day.
+
+    The days are read as columns: as Python objects, those of one batch would take gigabytes.
+    """
     first = anchors.min() - BEFORE
     width = anchors.max() + AFTER - first + 1
     start, middle, end = anchors - BEFORE - first, anchors + 1 - first, anchors + AFTER + 1 - first
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), rows):
-                days = batch.days.iloc[at : at + rows]
-                entries = [(n, e["day"] - first, e["gpv"], e["loss"]) for n, seller in enumerate(days) for e in seller if first <= e["day"] < first + width]
-                seller, day, gpv, loss = np.array(entries, np.int64).reshape(-1, 4).T
+            for at in range(0, batch.num_rows, rows):
+                days = batch.column("days").slice(at, rows)
+                seller, entries = np.repeat(np.arange(len(days)), days.value_lengths()), days.flatten()
+                day, gpv, loss = (entries.field(c).to_numpy(zero_copy_only=False) for c in ("day", "gpv", "loss"))
+                near = (day >= first) & (day < first + width)
+                seller, day, gpv, loss = seller[near], day[near] - first, gpv[near], loss[near]
                 totals = np.zeros((2, len(days), width + 1), np.int64)
                 totals[0, seller, day + 1], totals[1, seller, day + 1] = gpv, loss
                 totals = totals.cumsum(axis=2)
@@ -62,7 +67,8 @@ def _band_sums(anchors: np.ndarray, rows: int = 1000) -> Callable[[Iterator[pd.D
                 peers = np.bincount(group)
                 full = np.flatnonzero(peers)
                 sums = [np.bincount(group, x.ravel())[full].astype(np.int64) for x in (post - pre, lost)]
-                yield pd.DataFrame({"day": anchors[full // 64], "band": full % 64, "peers": peers[full], "change": sums[0], "loss": sums[1]})
+                columns = anchors[full // 64].astype(np.int32), (full % 64).astype(np.int32), peers[full], *sums
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["day", "band", "peers", "change", "loss"])
 
     return add_up
 
@@ -81,7 +87,7 @@ def never_cased_comparison(study: DataFrame, inputs: StudyInputs) -> DataFrame:
         F.col(f"post_{BEFORE}d_loss_dllr_pmt_dt").alias("loss_dllr"),
     )
     anchors = np.array(sorted((r.anchor_date - _EPOCH).days for r in own.select("anchor_date").distinct().collect()), np.int64)  # as many as the calendar has days
-    sums = never_cased_days(inputs).mapInPandas(_band_sums(anchors if len(anchors) else np.zeros(1, np.int64)), "day int, band int, peers long, change long, loss long")
+    sums = never_cased_days(inputs).mapInArrow(_band_sums(anchors if len(anchors) else np.zeros(1, np.int64)), "day int, band int, peers long, change long, loss long")
     totals = sums.groupBy(F.date_from_unix_date("day").alias("anchor_date"), "band").agg(F.sum("peers").alias("peers"), F.sum("change").alias("change"), F.sum("loss").alias("loss"))
     mean = {c: F.col(c).cast("double") / F.col("peers") / 100 for c in ("change", "loss")}
     return own.join(totals, ["anchor_date", "band"], "left").select(

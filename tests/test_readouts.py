@@ -1,15 +1,18 @@
 """Mistyped tags, peers without cases, readouts at earlier dates and the shareable copy, against plain recomputations."""
 
 import datetime as dt
+import tracemalloc
 from collections import defaultdict
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from builders import inputs, table, ts
 from cohortlab.functions import calendar_date
-from cohortlab.operators import near_tags
+from cohortlab.operators import near_tags, peers
 from cohortlab.plans import jobs, readouts, sharing, studies
 from cohortlab.sources.tables import INPUT_SCHEMAS, load_inputs
 
@@ -89,6 +92,18 @@ def test_peers_equal_a_count_of_every_seller(spark, request, folder):
             assert peer_change is None and peer_loss is None
 
 
+def test_peers_days_are_not_held_as_python_objects():
+    sellers, days = 2000, np.arange(19000, 19300)
+    entries = pa.StructArray.from_arrays([pa.array(np.tile(days, sellers).astype(np.int32)), *[pa.array(np.full(sellers * len(days), cents)) for cents in (200, 7)]], ["day", "gpv", "loss"])
+    batch = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(np.arange(sellers + 1, dtype=np.int32) * len(days)), entries)], ["days"])
+    tracemalloc.start()
+    got = pa.Table.from_batches(peers._band_sums(np.array([19100]))(iter([batch]))).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got == {"day": [19100] * 2, "band": [8] * 2, "peers": [1000] * 2, "change": [0] * 2, "loss": [91 * 7 * 1000] * 2}
+    assert peak < 60e6  # 600,000 days as dictionaries take over 100 MB
+
+
 KNOWN_BY = {"audit_log": "created_at", "credit_cases": "created_at", "case_actions": "loaded_at", "daily_payments": "payment_date", "daily_profit": "report_date", "chargebacks": "disputed_at"}
 
 
