@@ -22,7 +22,8 @@ def write_shareable_copy(inputs: StudyInputs, folder: str, cfg: StudyConfig = DE
     and kept.  The secret is drawn anew for each copy and stored nowhere, but
     Spark's event log may show it as part of a plan: keep that log to
     yourself.  Of comments and origins only what decides about the test arm
-    stays; NULL stays NULL.
+    stays; NULL stays NULL.  Digests have no repeats that the default codec
+    could shorten; zstd also packs their few different characters.
     """
     secret = F.lit(secrets.token_hex(32))
 
@@ -36,4 +37,4 @@ def write_shareable_copy(inputs: StudyInputs, folder: str, cfg: StudyConfig = DE
     }
     for name in INPUT_SCHEMAS:
         rows = inputs.table(name)
-        rows.select(*(plain.get(c, F.col(c)).alias(c) for c in rows.columns)).write.parquet(table_path(folder, name))
+        rows.select(*(plain.get(c, F.col(c)).alias(c) for c in rows.columns)).write.option("compression", "zstd").parquet(table_path(folder, name))

@@ -1,12 +1,14 @@
 """Mistyped tags, peers without cases, readouts at earlier dates and the shareable copy, against plain recomputations."""
 
 import datetime as dt
+import glob
 import tracemalloc
 from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +164,14 @@ def test_the_copy_hides_tokens_and_keeps_rows(spark, request, scratch, folder):
     assert {r[0] for r in copy.audit_log.select("from_value").distinct().collect()} <= {None, "late_rule"}
 
 
+def test_invented_tokens_are_stored_densely(spark, scratch):
+    sellers = spark.range(60_000).select(F.col("id").cast("string").alias("user_token"), F.lit("2023-01-01").cast("date").alias("payment_date"), F.col("id").cast("string").alias("unit_token"), F.lit(1).cast("long").alias("gpv_cents"))
+    sharing.write_shareable_copy(replace(inputs(spark), daily_payments=sellers.coalesce(1)), f"{scratch}/copy")
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch}/copy/daily_payments.parquet/*.parquet")]
+    size = sum(m.row_group(g).column(0).total_compressed_size for m in files for g in range(m.num_row_groups))
+    assert size < 22 * 60_000  # 128 bits take 16 bytes, written as text 32
+
+
 def test_effects_of_the_copy_equal_those_of_the_originals(spark, sf01):
     keys = ["anchor", "measure", "horizon"]
     both = jobs.shareable_study_copy(spark, sf01).toPandas().merge(jobs.diff_in_diff_effects(spark, sf01).toPandas(), on=keys)
